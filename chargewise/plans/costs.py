@@ -152,9 +152,26 @@ def top_items_by_cost(spark: SparkSession, tables_dir: str, k: int = TOP_ITEMS)
     by = ["CapacityName", "Year", "Month", "WorkspaceName", "ItemKind", "ItemName"]
     c = pricing.with_month(m.compute_contributions(keep=["ItemKind", "ItemName"], rounded=False))
     per_item = pricing.total(c, by, "item_cost")
-    w = Window.partitionBy("CapacityName", "Year", "Month").orderBy(F.col("item_cost").desc())
-    ranked = per_item.withColumn("rank", F.rank().over(w))
-    return ranked.filter(F.col("rank") <= k).select(*by, "item_cost", "rank")
+    return top_k_per_group(per_item, ["CapacityName", "Year", "Month"], "item_cost", k).select(
+        *by, "item_cost", "rank")
+
+
+RANK_BUCKETS = 64
+
+
+def top_k_per_group(df: DataFrame, group: list[str], value: str, k: int, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Rows whose rank (1 + rows of the group with a strictly larger value) is at most k.
+
+    Each group is first split into hash buckets and ranked within them; a row
+    in the global top k is in its bucket's top k, so only those candidates
+    reach the final per-group window.  No group is sorted whole in one task.
+    """
+    salt = F.abs(F.xxhash64(*[c for c in df.columns if c != value])) % buckets
+    w_local = Window.partitionBy(*group, "_bucket").orderBy(F.col(value).desc())
+    candidates = (df.withColumn("_bucket", salt).withColumn("_local", F.rank().over(w_local))
+                  .filter(F.col("_local") <= k).drop("_bucket", "_local"))
+    w = Window.partitionBy(*group).orderBy(F.col(value).desc())
+    return candidates.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= k)
 
 
 def month_to_date_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
