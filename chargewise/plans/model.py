@@ -32,7 +32,13 @@ class Model:
 
     @cached_property
     def mapping(self) -> DataFrame:
-        return mapping.mapping_table(self.raw.meter_pages, self.raw.meter_overrides)
+        """The mapping, computed once and checkpointed to the shared folder.
+
+        It is a small dimension that every priced query reads several times;
+        the checkpoint keeps the page parse and the override upsert from
+        running again for each use.
+        """
+        return mapping.mapping_table(self.raw.meter_pages, self.raw.meter_overrides).checkpoint()
 
     @cached_property
     def meters(self) -> DataFrame:
