@@ -71,7 +71,8 @@ def cross_filter_operations(spark: SparkSession, tables_dir: str, operations=DEF
         .select(F.col("PremiumCapacityId").alias("capacityId")).distinct()
     names = m.capacities.join(hosts, "capacityId", "left_semi") \
         .select(F.col("CapacityName").alias("ResourceName")).distinct()
-    return m.billing.join(meters, "Meter_cleaned", "left_semi").join(names, "ResourceName", "left_semi")
+    b = m.billing
+    return b.join(meters, "Meter_cleaned", "left_semi").join(names, "ResourceName", "left_semi").select(*b.columns)
 
 
 def _violations(name: str, many: DataFrame, many_col: str, one: DataFrame, one_col: str) -> DataFrame:
