@@ -97,10 +97,12 @@ def ingest_usage(spark: SparkSession, stream: DataFrame, items: DataFrame, root:
     return fs
 
 
-def stream_usage_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_usage_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the usage extract as a stream; the final usage fact."""
     raw = Tables(spark, tables_dir)
-    fs = ingest_usage(spark, file_stream(spark, tables_dir, "usage_extract"), raw.item_extract, store_dir)
+    src = file_stream(spark, tables_dir, "usage_extract", max_files_per_trigger)
+    fs = ingest_usage(spark, src, raw.item_extract, store_dir)
     return store.read_or_empty(spark, fs.fact, schemas.USAGE_FACT).select(*schemas.USAGE_FACT.fieldNames())
 
 
@@ -123,12 +125,14 @@ def storage_batch_handler(spark: SparkSession, fs: FactStream, workspaces: DataF
     return handle
 
 
-def stream_storage_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_storage_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the storage extract as a stream; the final storage fact."""
     raw = Tables(spark, tables_dir)
     fs = FactStream(spark, store_dir, "storage")
     names = snapshots.workspaces_snapshot(raw.workspace_extract)
-    _run(file_stream(spark, tables_dir, "storage_extract"), storage_batch_handler(spark, fs, names), fs.checkpoint)
+    _run(file_stream(spark, tables_dir, "storage_extract", max_files_per_trigger),
+         storage_batch_handler(spark, fs, names), fs.checkpoint)
     return store.read_or_empty(spark, fs.fact, schemas.STORAGE_FACT).select(*schemas.STORAGE_FACT.fieldNames())
 
 
@@ -157,10 +161,12 @@ def billing_batch_handler(spark: SparkSession, fs: FactStream, on_days=None):
     return handle
 
 
-def stream_billing_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_billing_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest billing lines as a stream; a later pull replaces its subscription-day.  The final billing fact."""
     fs = FactStream(spark, store_dir, "billing")
-    _run(file_stream(spark, tables_dir, "billing_lines"), billing_batch_handler(spark, fs), fs.checkpoint)
+    _run(file_stream(spark, tables_dir, "billing_lines", max_files_per_trigger),
+         billing_batch_handler(spark, fs), fs.checkpoint)
     return store.read_or_empty(spark, fs.fact, schemas.BILLING_FACT).select(*schemas.BILLING_FACT.fieldNames())
 
 
@@ -169,7 +175,8 @@ def stream_billing_ingest(spark: SparkSession, tables_dir: str, store_dir: str |
 COST_BY_DAY = "Date date, CapacityName string, Year int, Month int, compute_cost double"
 
 
-def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily compute cost per capacity kept current while usage and billing both stream in.
 
     Both landing tables feed one stream (a union padded to a common set of
@@ -208,8 +215,9 @@ def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | N
         if changed:
             reprice(sorted(changed))
 
-    usage = file_stream(spark, tables_dir, "usage_extract").withColumn("_kind", F.lit("usage"))
-    billing = file_stream(spark, tables_dir, "billing_lines").withColumn("_kind", F.lit("billing"))
+    usage = file_stream(spark, tables_dir, "usage_extract", max_files_per_trigger).withColumn("_kind", F.lit("usage"))
+    billing = file_stream(spark, tables_dir, "billing_lines", max_files_per_trigger) \
+        .withColumn("_kind", F.lit("billing"))
     both = usage.unionByName(billing, allowMissingColumns=True)
     _run(both, handle, f"{root}/_checkpoint")
     return store.read_or_empty(spark, cost_path, spark.createDataFrame([], COST_BY_DAY).schema) \
