@@ -22,6 +22,25 @@ def _both_null_dropped(df: DataFrame, a: str, b: str) -> DataFrame:
     return df.filter(F.col(a).isNotNull() | F.col(b).isNotNull())
 
 
+def usage_item_days(usage: DataFrame, items: DataFrame) -> DataFrame:
+    """Distinct metering windows summed per item, day and operation, with the item's attributes.
+
+    This is the usage fact before namesake items merge: summing it by any
+    columns of the fact's key gives the same totals as summing the fact.
+    The hot-item safe shape is: exact dedupe on the window (partial
+    aggregation collapses copies before the shuffle), a partial aggregate
+    to one row per item-day-operation, then the join with items.
+    """
+    windows = usage.select(*schemas.USAGE_WINDOW).dropDuplicates()
+    per_item = (windows.groupBy("ItemId", F.to_date("Date").alias("Date"), "OperationName")
+                .agg(F.sum("sum_CU").alias("sum_CU"), F.sum("sum_duration").alias("sum_duration")))
+    attrs = items.select("ItemId", "WorkspaceName", "ItemKind", "ItemName", "capacityId", "WorkspaceId")
+    return per_item.join(attrs, "ItemId", "left").withColumns({
+        "OperationName_cleaned": normalize_key("OperationName"),
+        "CapacityWorkspaceKey": composite_key("capacityId", "WorkspaceId"),
+    })
+
+
 def usage_fact(usage: DataFrame, items: DataFrame) -> DataFrame:
     """Usage fact: CU and duration per item attributes, day and operation.
 
@@ -29,11 +48,7 @@ def usage_fact(usage: DataFrame, items: DataFrame) -> DataFrame:
     (ItemId, Date, OperationName, sum_CU, sum_duration) count once; items
     sharing workspace, kind and name merge.
     """
-    windows = usage.select(*schemas.USAGE_WINDOW).dropDuplicates()
-    per_item = (windows.groupBy("ItemId", F.to_date("Date").alias("Date"), "OperationName")
-                .agg(F.sum("sum_CU").alias("sum_CU"), F.sum("sum_duration").alias("sum_duration")))
-    attrs = items.select("ItemId", "WorkspaceName", "ItemKind", "ItemName", "capacityId", "WorkspaceId")
-    joined = per_item.join(attrs, "ItemId", "left")
+    joined = usage_item_days(usage, items)
     fact = (joined.groupBy(*schemas.USAGE_KEY)
             .agg(F.sum("sum_CU").alias("sum_CU"), F.sum("sum_duration").alias("sum_duration")))
     return _both_null_dropped(fact, "sum_CU", "sum_duration").select(

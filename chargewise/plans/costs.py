@@ -53,7 +53,7 @@ def item_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 def priced_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CU-hours, applied rate and cost at pricing grain (day, capacity, meter, operation)."""
     m = Model(spark, tables_dir)
-    c = m.compute_contributions()
+    c = m.compute_contributions(fact_rows=True)
     by = ["Date", "CapacityName", "billing_meter_cleaned", "OperationName_cleaned"]
     return c.groupBy(*by).agg(
         (F.sum("amount") / F.lit(pricing.SECONDS_PER_HOUR)).alias("cu_hours"),

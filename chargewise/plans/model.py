@@ -61,6 +61,11 @@ class Model:
     def usage(self) -> DataFrame:
         return facts.usage_fact(self.raw.usage_extract, self.raw.item_extract)
 
+    @cached_property
+    def usage_item_days(self) -> DataFrame:
+        """Usage before namesakes merge; sums over it equal sums over the usage fact."""
+        return facts.usage_item_days(self.raw.usage_extract, self.raw.item_extract)
+
     @cached_property
     def storage(self) -> DataFrame:
         return facts.storage_fact(self.raw.storage_extract, self.workspaces)
@@ -74,18 +79,24 @@ class Model:
         return rates.daily_rates(self.billing)
 
     # Pricing --------------------------------------------------------------
-    def usage_links(self, keep=(), via: str = "workspace") -> DataFrame:
+    def usage_links(self, keep=(), via: str = "workspace", fact_rows: bool = False) -> DataFrame:
+        """Usage linked to capacity and meter, reduced to (key, Date, operation, keep).
+
+        Totals come from the item-level rows, one shuffle short of the usage
+        fact; fact_rows=True links the fact itself so `fact_rows` counts its rows.
+        """
         links = self.capacity_links if via == "workspace" else pricing.direct_capacity_links(self.capacities)
-        return pricing.link(self.usage, "sum_CU", links, self.meter_links, keep=keep, via=via)
+        fact = self.usage if fact_rows else self.usage_item_days
+        return pricing.link(fact, "sum_CU", links, self.meter_links, keep=keep, via=via)
 
     def storage_links(self, keep=()) -> DataFrame:
         return pricing.link(self.storage, "StaticStorageInGb", self.capacity_links, self.meter_links, keep=keep)
 
     def compute_contributions(self, keep=(), via: str = "workspace", rounded: bool = True,
-                              rate_table: DataFrame | None = None) -> DataFrame:
+                              rate_table: DataFrame | None = None, fact_rows: bool = False) -> DataFrame:
         """Usage priced at the day's rate: sum_CU / 3600 x rate (rounded to 4 digits by default)."""
         table = self.rates if rate_table is None else rate_table
-        return pricing.price(self.usage_links(keep, via), table,
+        return pricing.price(self.usage_links(keep, via, fact_rows), table,
                              "rate_rounded" if rounded else "rate", pricing.SECONDS_PER_HOUR)
 
     def storage_contributions(self, keep=()) -> DataFrame:

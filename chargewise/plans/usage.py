@@ -188,7 +188,7 @@ def unmapped_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpriced_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mapped usage reaching a capacity and meter but finding no rate on its day."""
     m = Model(spark, tables_dir)
-    missing = pricing.unpriced(m.usage_links(), m.rates)
+    missing = pricing.unpriced(m.usage_links(fact_rows=True), m.rates)
     return missing.groupBy("Date", "CapacityName", "billing_meter_cleaned").agg(
         (F.sum("amount") / F.lit(pricing.SECONDS_PER_HOUR)).alias("cu_hours"),
         F.sum("fact_rows").alias("usage_rows"))
