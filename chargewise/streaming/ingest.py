@@ -205,8 +205,13 @@ def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | N
         contrib = pricing.price(pricing.link(u, "sum_CU", links, meters), r, "rate_rounded",
                                 pricing.SECONDS_PER_HOUR)
         daily = pricing.with_month(pricing.total(contrib, ["Date", "CapacityName"], "compute_cost"))
-        store.replace_days(spark, daily.select("CapacityName", "Year", "Month", "compute_cost", "Date"),
-                           cost_path, "Date")
+        # One marker row (no capacity) per repriced day, so a day whose cost
+        # vanished is still rewritten instead of keeping its old partition.
+        markers = spark.createDataFrame([(d,) for d in days], "Date date").select(
+            F.lit(None).cast("string").alias("CapacityName"), F.lit(None).cast("int").alias("Year"),
+            F.lit(None).cast("int").alias("Month"), F.lit(None).cast("double").alias("compute_cost"), "Date")
+        rows = daily.select("CapacityName", "Year", "Month", "compute_cost", "Date").unionByName(markers)
+        store.replace_days(spark, rows, cost_path, "Date")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         changed.clear()
@@ -220,8 +225,9 @@ def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | N
         .withColumn("_kind", F.lit("billing"))
     both = usage.unionByName(billing, allowMissingColumns=True)
     _run(both, handle, f"{root}/_checkpoint")
-    return store.read_or_empty(spark, cost_path, spark.createDataFrame([], COST_BY_DAY).schema) \
-        .select("Date", "CapacityName", "Year", "Month", "compute_cost")
+    return (store.read_or_empty(spark, cost_path, spark.createDataFrame([], COST_BY_DAY).schema)
+            .filter(F.col("CapacityName").isNotNull())
+            .select("Date", "CapacityName", "Year", "Month", "compute_cost"))
 
 
 # Windowed totals -----------------------------------------------------------

@@ -88,3 +88,26 @@ def test_cost_stream_prices_usage_once_rates_arrive(spark, scratch):
     final = ingest.stream_cost_updates(spark, folder, store_dir=scratch + "/stream", max_files_per_trigger=1)
     assert [(r.Date, r.CapacityName, r.compute_cost) for r in final.collect()] == [(day, "capa", 0.8)]
     assert _same(final, costs.compute_cost_by_day(spark, folder)) == []
+
+
+def test_cost_of_a_day_disappears_when_its_rate_is_restated_away(spark, scratch):
+    folder = scratch + "/in"
+    day = dt.date(2025, 3, 1)
+    write_tables(spark, folder,
+                 item_extract=[("i1", "ws", "Report", "r", "C1", "W1")],
+                 capacity_extract=[capacity("C1", "capa")],
+                 workspace_extract=[workspace("W1", "ws", "C1")],
+                 meter_pages=[(1, "u", dt.datetime(2025, 3, 1, tzinfo=UTC),
+                               page([["Operation", "Billing meter"], ["Report View", "BI Usage CU"]]))],
+                 meter_overrides=[])
+    _land(spark, folder, "usage_extract", [usage("i1", day, "Report View", 3600.0,
+                                                 landed=dt.datetime(2025, 3, 2, tzinfo=UTC))])
+    _land(spark, folder, "billing_lines", [billing_line(20250301, "capa", "BI Usage CU", "g1", 1.0, 5.0,
+                                                        pulled=dt.datetime(2025, 3, 2, 6, tzinfo=UTC))])
+    # The later pull bills that day under another meter only, so nothing is priced any more.
+    _land(spark, folder, "billing_lines", [billing_line(20250301, "capa", "Other CU", "g9", 1.0, 5.0,
+                                                        pulled=dt.datetime(2025, 3, 4, tzinfo=UTC))])
+    final = ingest.stream_cost_updates(spark, folder, store_dir=scratch + "/stream", max_files_per_trigger=1)
+    assert final.count() == 0
+    assert costs.compute_cost_by_day(spark, folder).count() == 0
+
