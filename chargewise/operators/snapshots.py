@@ -53,13 +53,16 @@ def validity_intervals(df: DataFrame, id_col: str, attrs: list[str], ts_col: str
     the next run (NULL for the last).  Windows are per entity, whose size is
     the number of snapshots.
     """
+    # Copies of a snapshot row collapse first (a partial aggregate), so each
+    # entity's window holds one row per snapshot however often rows repeat.
+    rows = df.select(id_col, ts_col, *attrs).distinct()
     w = Window.partitionBy(id_col).orderBy(ts_col)
     prev = [F.lag(a).over(w) for a in attrs]
     first = F.row_number().over(w) == 1
     changed = first
     for a, p in zip(attrs, prev):
         changed = changed | ~F.col(a).eqNullSafe(p)
-    starts = df.select(id_col, ts_col, *attrs).withColumn("_start", changed).filter("_start")
+    starts = rows.withColumn("_start", changed).filter("_start")
     w2 = Window.partitionBy(id_col).orderBy(ts_col)
     return starts.select(
         id_col, F.col(ts_col).alias("valid_from"), *attrs,
@@ -70,7 +73,7 @@ def validity_intervals(df: DataFrame, id_col: str, attrs: list[str], ts_col: str
 def consecutive_changes(df: DataFrame, id_col: str, attr: str, ts_col: str = "extracted_at") -> DataFrame:
     """Pairs of consecutive snapshots of one id whose attribute differs (NULL is a value)."""
     w = Window.partitionBy(id_col).orderBy(ts_col)
-    with_prev = df.select(
+    with_prev = df.distinct().select(
         "*", F.lag(attr).over(w).alias("_prev"), F.lag(ts_col).over(w).alias("_prev_ts"),
         F.row_number().over(w).alias("_n"),
     )
