@@ -91,3 +91,21 @@ def total(contributions: DataFrame, by: list[str], name: str) -> DataFrame:
     """Sum of contributions by the given columns; groups with no contribution are dropped."""
     return (contributions.filter(F.col("contribution").isNotNull())
             .groupBy(*by).agg(F.sum("contribution").alias(name)))
+
+
+def join_calendar(fact: DataFrame, calendar: DataFrame, day_col: str = "Date") -> DataFrame:
+    """Each fact row with its calendar Year and Month (NULL for days the calendar lacks)."""
+    cal = calendar.select(F.col("Date").alias("_cal_day"), "Year", "Month")
+    return fact.join(cal, fact[day_col] == cal["_cal_day"], "left").drop("_cal_day")
+
+
+def join_billing_dimensions(billing: DataFrame, capacities: DataFrame, meters: DataFrame) -> DataFrame:
+    """Billing rows with their capacity (exact name match) and display meter (cleaned name).
+
+    Equal dimension rows count once; names matching nothing leave the
+    attributes NULL.
+    """
+    c = capacities.distinct().select(F.col("CapacityName").alias("ResourceName"), "capacityId", "region")
+    mt = meters.distinct().select(F.col("billing_meter_cleaned").alias("Meter_cleaned"), "billing_meter")
+    return billing.join(c, "ResourceName", "left").join(mt, "Meter_cleaned", "left")
+

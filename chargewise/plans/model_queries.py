@@ -106,3 +106,55 @@ def relationship_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = _violations(name, many, many_col, one, one_col)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+FACT_VALUES = {
+    "usage": ("sum_CU", "sum_duration"),
+    "storage": ("UtilizationInGb", "StaticStorageInGb"),
+    "billing": ("PreTaxCost", "UsageQuantity"),
+}
+
+
+def summarize(m: Model, fact: str, values=None, by=(), where=None) -> DataFrame:
+    """Sums of a fact's values by any attribute reachable through the model's links.
+
+    fact: 'usage', 'storage' or 'billing'; values default to the fact's two
+    measures; by and where may name fact columns, capacity attributes
+    (CapacityName, region, sku, ...), the meter (billing_meter_cleaned,
+    billing_meter) and calendar Year and Month.  where is a Column or SQL
+    text applied before summing, as a report slicer is.  A dimension is
+    joined only when a by or where column needs it.
+    """
+    values = list(values or FACT_VALUES[fact])
+    df = {"usage": m.usage, "storage": m.storage, "billing": m.billing}[fact]
+    day = "UsageDate" if fact == "billing" else "Date"
+    wanted = set(by)
+    if where is not None:
+        wanted |= {c for c in (m.capacities.columns + ["billing_meter", "billing_meter_cleaned", "Year", "Month"])
+                   if c in str(where)}
+    capacity_cols = [c for c in m.capacities.columns if c in wanted and c not in df.columns]
+    if capacity_cols:
+        if fact == "billing":
+            caps = m.capacities.distinct().select(F.col("CapacityName").alias("ResourceName"),
+                                                  *[c for c in capacity_cols if c != "CapacityName"])
+            df = df.join(caps, "ResourceName", "left")
+            if "CapacityName" in capacity_cols:
+                df = df.withColumn("CapacityName", F.col("ResourceName"))
+        else:
+            w = m.workspaces.distinct().select("CapacityWorkspaceKey", F.col("PremiumCapacityId").alias("_cap"))
+            c = m.capacities.distinct().select(F.col("capacityId").alias("_cap"), *capacity_cols)
+            df = df.join(w.join(c, "_cap").drop("_cap"), "CapacityWorkspaceKey", "left")
+    if wanted & {"billing_meter", "billing_meter_cleaned"}:
+        if fact == "billing":
+            df = df.join(m.meters.distinct().select(F.col("billing_meter_cleaned").alias("Meter_cleaned"),
+                                                    "billing_meter"), "Meter_cleaned", "left") \
+                .withColumn("billing_meter_cleaned", F.col("Meter_cleaned"))
+        else:
+            df = df.join(m.meter_links.withColumnRenamed("operation_cleaned", "OperationName_cleaned"),
+                         "OperationName_cleaned", "left").join(m.meter_spellings, "billing_meter_cleaned", "left")
+    if wanted & {"Year", "Month"}:
+        df = pricing.with_month(df, day)
+    if where is not None:
+        df = df.filter(where)
+    return df.groupBy(*by).agg(*[F.sum(v).alias(v) for v in values])
+

@@ -12,7 +12,7 @@ from chargewise.functions import normalize_key, utc_date
 from chargewise.operators import pricing
 from chargewise.plans.model import Model
 from chargewise.sources import store
-from chargewise.sources.calendar import DEFAULT_DAYS, DEFAULT_START
+from chargewise.sources.calendar import DEFAULT_DAYS, DEFAULT_START, calendar
 
 
 def daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,15 +210,15 @@ def storage_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_gaps(spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_START,
                   days: int = DEFAULT_DAYS) -> DataFrame:
-    """Fact days outside the generated calendar, per fact."""
+    """Fact days the generated calendar lacks, per fact: the days a calendar join would drop."""
     m = Model(spark, tables_dir)
-    end = start + dt.timedelta(days=days - 1)
+    cal = calendar(spark, start, days)
 
     def side(df: DataFrame, fact: str, day: str) -> DataFrame:
-        d = F.col(day)
-        return (df.filter(d.isNotNull() & ((d < F.lit(start)) | (d > F.lit(end))))
-                .groupBy(d.alias("day")).agg(F.count(F.lit(1)).alias("fact_rows"))
-                .select(F.lit(fact).alias("fact"), "day", "fact_rows"))
+        per_day = df.filter(F.col(day).isNotNull()).groupBy(F.col(day).alias("Date")) \
+            .agg(F.count(F.lit(1)).alias("fact_rows"))
+        outside = pricing.join_calendar(per_day, cal).filter(F.col("Year").isNull())
+        return outside.select(F.lit(fact).alias("fact"), F.col("Date").alias("day"), "fact_rows")
 
     return (side(m.usage, "usage", "Date").unionByName(side(m.storage, "storage", "Date"))
             .unionByName(side(m.billing, "billing", "UsageDate")))

@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from functools import reduce
+
 from chargewise import schemas
 
 
@@ -38,3 +40,21 @@ class Tables:
         if name in schemas.RAW:
             return read_raw(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def clean_headers(df: DataFrame, drop_spaces: bool) -> DataFrame:
+    """Model-style headers to plain names: 'Table[Column Name]' becomes 'Column Name'.
+
+    The text after the last '[' is kept and ']' dropped; dimension extracts
+    also drop spaces ('CapacityName'), fact extracts keep them.
+    """
+    def clean(name: str) -> str:
+        out = name.rsplit("[", 1)[-1].replace("]", "")
+        return out.replace(" ", "") if drop_spaces else out
+    return df.toDF(*[clean(c) for c in df.columns])
+
+
+def union_tables(*frames: DataFrame) -> DataFrame:
+    """Stack tables by column name; duplicates stay and missing columns are NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
