@@ -191,3 +191,38 @@ def missing_billing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("CapacityName", "Date").agg((F.sum("cu") / F.lit(pricing.SECONDS_PER_HOUR)).alias("cu_hours")))
 
 
+def allocation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed versus allocated cost per capacity name and month, with the share allocated.
+
+    billed sums every capacity bill line (currencies unconverted); allocated
+    sums compute and storage contributions priced at that capacity's cells;
+    coverage = allocated / billed (NULL when nothing is billed).  A low
+    coverage flags usage that the mapping or the workspace snapshot misses.
+    """
+    m = Model(spark, tables_dir)
+    by = ["ResourceName", "Year", "Month"]
+    billed = pricing.with_month(m.billing, "UsageDate").groupBy(*by).agg(F.sum("PreTaxCost").alias("billed"))
+    contrib = (m.compute_contributions().select("Date", "CapacityName", "contribution")
+               .unionByName(m.storage_contributions().select("Date", "CapacityName", "contribution")))
+    allocated = pricing.with_month(pricing.total(contrib, ["Date", "CapacityName"], "allocated")) \
+        .groupBy(F.col("CapacityName").alias("ResourceName"), "Year", "Month").agg(F.sum("allocated").alias("allocated"))
+    both = billed.join(allocated, by, "left")
+    alloc = F.coalesce("allocated", F.lit(0.0))
+    return both.select(*by, "billed", alloc.alias("allocated"), (F.col("billed") - alloc).alias("unallocated"),
+                       F.try_divide(alloc, F.col("billed")).alias("coverage"))
+
+
+def meter_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly range of the daily rate per capacity name and meter, for rate monitoring.
+
+    From the daily rate cells: billed days, lowest, highest and mean daily
+    rate, and the days whose rate differs from the previous billed day.
+    """
+    r = Model(spark, tables_dir).rates.filter(F.col("ResourceName").isNotNull() & F.col("Meter_cleaned").isNotNull())
+    w = Window.partitionBy("ResourceName", "Meter_cleaned").orderBy("UsageDate")
+    changed = F.lag("rate").over(w).isNotNull() & (F.lag("rate").over(w) != F.col("rate"))
+    cells = pricing.with_month(r, "UsageDate").withColumn("_changed", changed)
+    return cells.groupBy("ResourceName", "Meter_cleaned", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("days"), F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"),
+        F.avg("rate").alias("mean_rate"), F.count(F.when(F.col("_changed"), 1)).alias("rate_changes"))
+

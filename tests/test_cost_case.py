@@ -88,3 +88,19 @@ def test_orphans_reported(spark, case_dir):
     assert ("usage_mapping", "orphan", "mysteryop") in rows
     assert ("usage_workspaces", "orphan", "C2-W1") in rows
     assert ("billing_meters", "orphan", "orphanmeter") in rows
+
+
+def test_a_lower_rate_line_changes_no_cost(spark, case_dir, tmp_path):
+    from chargewise.sources.extracts import Tables
+    from tests.builders import billing_line
+    folder = str(tmp_path)
+    raw = Tables(spark, case_dir)
+    for name in ("capacity_extract", "workspace_extract", "item_extract", "usage_extract", "storage_extract",
+                 "meter_pages", "meter_overrides", "billing_lines"):
+        df = getattr(raw, name)
+        if name == "billing_lines":
+            df = df.unionByName(spark.createDataFrame(
+                [billing_line(20250301, "capa", "BI Usage CU", "g7", 0.01, 9.0)], df.schema))
+        df.write.parquet(f"{folder}/{name}.parquet")
+    assert _total(costs.compute_cost(spark, folder), "compute_cost") == pytest.approx(1.9166)
+
