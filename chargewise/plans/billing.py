@@ -57,19 +57,31 @@ def billing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         *by, "cost", "quantity", "lines", F.coalesce("capacity_known", F.lit(False)).alias("capacity_known"))
 
 
-def billing_line_checks(lines: DataFrame, capacity_extract: DataFrame) -> DataFrame:
-    """Groups of identical billing lines with their copy count and first failing check.
+def survivors(rows: DataFrame, group: list[str], order: list[str] | None = None) -> DataFrame:
+    """rows tagged with `_repeat`: within each group (NULLs equal) all rows but one are repeats.
 
-    Identical lines share every check, so the checks run once per group and
-    'repeat' marks all copies but one.  Grouping is a partial aggregate,
-    balanced even when one line repeats many times.
+    Every row gets a row id; the survivor of a group is its first row by
+    `order` then id, found by a partial aggregate and joined back.  Raw rows
+    stay spread over tasks (adaptive execution splits a hot join partition),
+    so a group of copies holding most of the table is never one task.
     """
+    order = list(order or [])
+    tagged = rows.withColumn("_rid", F.monotonically_increasing_id())
+    firsts = tagged.groupBy(*group).agg(F.min(F.struct(*order, "_rid"))["_rid"].alias("_survivor"))
+    firsts = firsts.select(*[F.col(c).alias(f"_g_{c}") for c in group], "_survivor")
+    cond = [tagged[c].eqNullSafe(firsts[f"_g_{c}"]) for c in group]
+    joined = tagged.join(firsts, cond)
+    return joined.select(*rows.columns, (F.col("_rid") != F.col("_survivor")).alias("_repeat"))
+
+
+def billing_line_checks(lines: DataFrame, capacity_extract: DataFrame) -> DataFrame:
+    """Every billing line with the first check it fails (`_reason`, NULL when it passes)."""
     raw = schemas.BILLING_LINES.fieldNames()
-    groups = lines.groupBy(*raw).agg(F.count(F.lit(1)).alias("_copies"))
+    tagged = survivors(lines.select(*raw), raw)
     latest = lines.groupBy("SubscriptionId", "UsageDate").agg(F.max("pulled_at").alias("_latest"))
     names = capacity_extract.select(F.col("CapacityName").alias("_name")).distinct() \
         .withColumn("_known", F.lit(True))
-    g = (groups.join(latest, ["SubscriptionId", "UsageDate"], "left")
+    g = (tagged.join(latest, ["SubscriptionId", "UsageDate"], "left")
          .withColumn("_name", path_segment("ResourceId", facts.RESOURCE_NAME_SEGMENT))
          .join(names, "_name", "left"))
     reason = (F.when(parse_day("UsageDate").isNull(), "bad_date")
@@ -77,25 +89,21 @@ def billing_line_checks(lines: DataFrame, capacity_extract: DataFrame) -> DataFr
               .when(F.col("_name").isNull(), "no_resource_name")
               .when(F.col("_known").isNull(), "unknown_capacity")
               .when(F.col("UsageQuantity") == 0, "zero_quantity")
-              .when(F.col("pulled_at") < F.col("_latest"), "superseded"))
-    return g.select(*raw, "_copies", reason.alias("_reason"))
+              .when(F.col("pulled_at") < F.col("_latest"), "superseded")
+              .when(F.col("_repeat"), "repeat"))
+    return g.select(*raw, reason.alias("_reason"))
 
 
-def _expand(groups: DataFrame, cols: list[str], reason_col: str, repeat_label: str = "repeat"):
-    """Quarantined and passing rows from groups of identical rows with a copy count."""
-    failing = groups.filter(F.col(reason_col).isNotNull())
-    quarantined = failing.select(*cols, F.col(reason_col).alias("reason"),
-                                 F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_k"))
-    repeats = groups.filter(F.col(reason_col).isNull() & (F.col("_copies") > 1)).select(
-        *cols, F.lit(repeat_label).alias("reason"),
-        F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_k"))
-    passed = groups.filter(F.col(reason_col).isNull()).select(*cols)
-    return quarantined.unionByName(repeats).drop("_k"), passed
+def split_by_reason(checked: DataFrame, cols: list[str]):
+    """(rows with their reason, passing rows) of rows carrying `_reason`."""
+    quarantined = checked.filter(F.col("_reason").isNotNull()).select(*cols, F.col("_reason").alias("reason"))
+    passed = checked.filter(F.col("_reason").isNull()).select(*cols)
+    return quarantined, passed
 
 
 def split_billing_lines(lines: DataFrame, capacity_extract: DataFrame):
     """(quarantined lines with reason, passing lines) of landed billing lines."""
-    return _expand(billing_line_checks(lines, capacity_extract), schemas.BILLING_LINES.fieldNames(), "_reason")
+    return split_by_reason(billing_line_checks(lines, capacity_extract), schemas.BILLING_LINES.fieldNames())
 
 
 def validate_billing_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:

@@ -48,29 +48,27 @@ def dedupe_usage_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def usage_row_checks(usage: DataFrame, items: DataFrame) -> DataFrame:
-    """Groups of usage rows equal in all columns, with copy count and first failing check.
+    """Every usage row with the first check it fails (`_reason`, NULL when it passes).
 
-    Rows of one metering window share every check but 'repeat'; a window's
-    copies with the earliest landing keep one row, every other copy repeats.
-    All of it is grouping, balanced even for a hot item or window.
+    Among rows of one metering window (NULLs equal) the survivor is one row
+    with the earliest landing; every other row repeats it.
     """
+    from chargewise.plans.billing import survivors
     cols = schemas.USAGE_EXTRACT.fieldNames()
-    groups = usage.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    first = usage.groupBy(*schemas.USAGE_WINDOW).agg(F.min("landed_at").alias("_first"))
+    tagged = survivors(usage.select(*cols), schemas.USAGE_WINDOW, order=["landed_at"])
     known = items.select("ItemId").distinct().withColumn("_known", F.lit(True))
-    g = groups.join(first, [groups[c].eqNullSafe(first[c]) for c in schemas.USAGE_WINDOW], "left") \
-        .select(*[groups[c] for c in cols], "_copies", "_first").join(known, "ItemId", "left")
+    g = tagged.join(known, "ItemId", "left")
     reason = (F.when(F.col("OperationName").isNull() | (normalize_key("OperationName") == ""), "null_operation")
               .when(F.col("sum_CU").isNull() & F.col("sum_duration").isNull(), "no_values")
               .when(F.col("_known").isNull(), "unknown_item")
-              .when(F.col("landed_at") > F.col("_first"), "repeat"))
-    return g.select(*cols, "_copies", reason.alias("_reason"))
+              .when(F.col("_repeat"), "repeat"))
+    return g.select(*cols, reason.alias("_reason"))
 
 
 def split_usage_extract(usage: DataFrame, items: DataFrame):
     """(quarantined rows with reason, passing rows) of the usage extract."""
-    from chargewise.plans.billing import _expand
-    return _expand(usage_row_checks(usage, items), schemas.USAGE_EXTRACT.fieldNames(), "_reason")
+    from chargewise.plans.billing import split_by_reason
+    return split_by_reason(usage_row_checks(usage, items), schemas.USAGE_EXTRACT.fieldNames())
 
 
 def validate_usage_extract(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:

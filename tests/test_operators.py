@@ -53,3 +53,13 @@ def test_summarize_matches_direct_sums(spark, sf_dir):
     direct = (m.billing.join(m.capacities.filter("region = 'north-a'").select(
         F.col("CapacityName").alias("ResourceName")).distinct(), "ResourceName").agg(F.sum("PreTaxCost")).first()[0])
     assert sum(r.PreTaxCost for r in sliced.collect()) == pytest.approx(direct)
+
+
+def test_one_survivor_per_group_with_earliest_order(spark):
+    from chargewise.plans.billing import survivors
+    rows = [("a", None, 3)] * 5 + [("a", None, 1), ("a", None, 1), ("b", "x", 2)]
+    df = spark.createDataFrame(rows, "k string, n string, t int").repartition(3)
+    out = survivors(df, ["k", "n"], order=["t"]).collect()
+    kept = sorted((r.k, r.t) for r in out if not r._repeat)
+    assert kept == [("a", 1), ("b", 2)]
+    assert sum(r._repeat for r in out) == 6
