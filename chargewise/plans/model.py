@@ -12,7 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargewise import schemas
 from chargewise.operators import facts, mapping, pricing, rates, snapshots
+from chargewise.sources import store
 from chargewise.sources.extracts import Tables
 
 
@@ -32,13 +34,16 @@ class Model:
 
     @cached_property
     def mapping(self) -> DataFrame:
-        """The mapping, computed once and checkpointed to the shared folder.
+        """The mapping, built once and written as a table under the shared folder.
 
-        It is a small dimension that every priced query reads several times;
-        the checkpoint keeps the page parse and the override upsert from
-        running again for each use.
+        It is a small dimension that priced queries read several times; the
+        written table keeps the page parse and the override upsert from
+        running again for each use, cuts their lineage, and gives the planner
+        its real (small) size.
         """
-        return mapping.mapping_table(self.raw.meter_pages, self.raw.meter_overrides).checkpoint()
+        path = f"{store.new_store(self.spark, 'model')}/mapping"
+        mapping.mapping_table(self.raw.meter_pages, self.raw.meter_overrides).write.parquet(path)
+        return self.spark.read.schema(schemas.MAPPING).parquet(path)
 
     @cached_property
     def meters(self) -> DataFrame:
