@@ -104,10 +104,20 @@ def _check_append(spark: SparkSession, df: DataFrame, path: str) -> None:
             raise ValueError(f"column {f.name} changes type from {old_types[f.name]} to {f.dataType}")
 
 
+def by_day(df: DataFrame, day_col: str) -> DataFrame:
+    """Rows grouped by day for a day-partitioned write.
+
+    The rebalance hint lets adaptive execution split a heavy day over several
+    tasks and merge light ones, so each day gets a few well-sized files
+    instead of one file per task.
+    """
+    return df.hint("rebalance", day_col)
+
+
 def append_fact(spark: SparkSession, df: DataFrame, path: str, day_col: str) -> None:
     """Append rows partitioned by day; added columns are allowed, changed types are not."""
     _check_append(spark, df, path)
-    df.write.mode("append").partitionBy(day_col).parquet(path)
+    by_day(df, day_col).write.mode("append").partitionBy(day_col).parquet(path)
 
 
 def append_if_nonempty(spark: SparkSession, df: DataFrame, path: str, day_col: str) -> int:
@@ -130,7 +140,7 @@ def append_if_nonempty(spark: SparkSession, df: DataFrame, path: str, day_col: s
 def replace_days(spark: SparkSession, df: DataFrame, path: str, day_col: str) -> None:
     """Overwrite only the day partitions present in df; other days stay."""
     _check_append(spark, df, path)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_day(df, day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col).parquet(path))
 
 
