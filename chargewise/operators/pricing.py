@@ -24,18 +24,20 @@ DAYS_PER_MONTH = 30.0
 def workspace_capacity_links(workspaces: DataFrame, capacities: DataFrame) -> DataFrame:
     """CapacityWorkspaceKey -> WorkspaceName, capacityId, CapacityName, region.
 
-    Equal snapshot rows count once; a key with several workspace rows, or a
-    capacity id with several capacity rows, links to each of them.
+    Rows equal in the linked columns count once (copies of a snapshot row
+    link once, and only those columns are read); a key with several
+    workspace names, or a capacity id with several names or regions, links
+    to each of them.
     """
-    w = workspaces.distinct().select("CapacityWorkspaceKey", "WorkspaceName", "PremiumCapacityId")
-    c = capacities.distinct().select("capacityId", "CapacityName", "region")
+    w = workspaces.select("CapacityWorkspaceKey", "WorkspaceName", "PremiumCapacityId").distinct()
+    c = capacities.select("capacityId", "CapacityName", "region").distinct()
     return w.join(c, w["PremiumCapacityId"] == c["capacityId"]).select(
         "CapacityWorkspaceKey", "WorkspaceName", "capacityId", "CapacityName", "region")
 
 
 def direct_capacity_links(capacities: DataFrame) -> DataFrame:
-    """capacityId -> CapacityName, region."""
-    return capacities.distinct().select("capacityId", "CapacityName", "region")
+    """capacityId -> CapacityName, region (rows equal in those columns count once)."""
+    return capacities.select("capacityId", "CapacityName", "region").distinct()
 
 
 def link(fact: DataFrame, value: str, links: DataFrame, meters: DataFrame, keep=(),
@@ -105,7 +107,7 @@ def join_billing_dimensions(billing: DataFrame, capacities: DataFrame, meters: D
     Equal dimension rows count once; names matching nothing leave the
     attributes NULL.
     """
-    c = capacities.distinct().select(F.col("CapacityName").alias("ResourceName"), "capacityId", "region")
-    mt = meters.distinct().select(F.col("billing_meter_cleaned").alias("Meter_cleaned"), "billing_meter")
+    c = capacities.select(F.col("CapacityName").alias("ResourceName"), "capacityId", "region").distinct()
+    mt = meters.select(F.col("billing_meter_cleaned").alias("Meter_cleaned"), "billing_meter").distinct()
     return billing.join(c, "ResourceName", "left").join(mt, "Meter_cleaned", "left")
 

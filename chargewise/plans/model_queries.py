@@ -135,19 +135,19 @@ def summarize(m: Model, fact: str, values=None, by=(), where=None) -> DataFrame:
     capacity_cols = [c for c in m.capacities.columns if c in wanted and c not in df.columns]
     if capacity_cols:
         if fact == "billing":
-            caps = m.capacities.distinct().select(F.col("CapacityName").alias("ResourceName"),
-                                                  *[c for c in capacity_cols if c != "CapacityName"])
+            caps = m.capacities.select(F.col("CapacityName").alias("ResourceName"),
+                                       *[c for c in capacity_cols if c != "CapacityName"]).distinct()
             df = df.join(caps, "ResourceName", "left")
             if "CapacityName" in capacity_cols:
                 df = df.withColumn("CapacityName", F.col("ResourceName"))
         else:
-            w = m.workspaces.distinct().select("CapacityWorkspaceKey", F.col("PremiumCapacityId").alias("_cap"))
-            c = m.capacities.distinct().select(F.col("capacityId").alias("_cap"), *capacity_cols)
+            w = m.workspaces.select("CapacityWorkspaceKey", F.col("PremiumCapacityId").alias("_cap")).distinct()
+            c = m.capacities.select(F.col("capacityId").alias("_cap"), *capacity_cols).distinct()
             df = df.join(w.join(c, "_cap").drop("_cap"), "CapacityWorkspaceKey", "left")
     if wanted & {"billing_meter", "billing_meter_cleaned"}:
         if fact == "billing":
-            df = df.join(m.meters.distinct().select(F.col("billing_meter_cleaned").alias("Meter_cleaned"),
-                                                    "billing_meter"), "Meter_cleaned", "left") \
+            df = df.join(m.meters.select(F.col("billing_meter_cleaned").alias("Meter_cleaned"),
+                                         "billing_meter").distinct(), "Meter_cleaned", "left") \
                 .withColumn("billing_meter_cleaned", F.col("Meter_cleaned"))
         else:
             df = df.join(m.meter_links.withColumnRenamed("operation_cleaned", "OperationName_cleaned"),

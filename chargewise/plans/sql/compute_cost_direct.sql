@@ -1,7 +1,7 @@
 -- over model_views
 , direct AS (
   SELECT u.*, c.CapacityName, ml.billing_meter_cleaned, r.rate_rounded
-  FROM U u JOIN (SELECT DISTINCT * FROM C) c ON c.capacityId = u.capacityId
+  FROM U u JOIN (SELECT DISTINCT capacityId, CapacityName, region FROM C) c ON c.capacityId = u.capacityId
   JOIN ML ml ON ml.operation_cleaned = u.OperationName_cleaned
   JOIN R r ON r.UsageDate = u."Date" AND r.ResourceName = c.CapacityName AND r.Meter_cleaned = ml.billing_meter_cleaned
   WHERE u.sum_CU IS NOT NULL)

@@ -122,7 +122,8 @@ SP AS (
 L AS (
   SELECT w.CapacityWorkspaceKey, w.WorkspaceName AS link_workspace, c.capacityId AS link_capacity_id,
          c.CapacityName, c.region
-  FROM (SELECT DISTINCT * FROM W) w JOIN (SELECT DISTINCT * FROM C) c ON c.capacityId = w.PremiumCapacityId),
+  FROM (SELECT DISTINCT CapacityWorkspaceKey, WorkspaceName, PremiumCapacityId FROM W) w
+  JOIN (SELECT DISTINCT capacityId, CapacityName, region FROM C) c ON c.capacityId = w.PremiumCapacityId),
 UL AS (
   SELECT u.*, l.link_workspace, l.link_capacity_id, l.CapacityName, l.region, ml.billing_meter_cleaned
   FROM U u JOIN L l ON l.CapacityWorkspaceKey = u.CapacityWorkspaceKey

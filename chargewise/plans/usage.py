@@ -28,8 +28,8 @@ def daily_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CU and duration per capacity, workspace and day, keeping usage that reaches no capacity."""
     m = Model(spark, tables_dir)
-    w = m.workspaces.distinct().select("CapacityWorkspaceKey", "WorkspaceName", "PremiumCapacityId")
-    c = m.capacities.distinct().select(F.col("capacityId").alias("PremiumCapacityId"), "CapacityName")
+    w = m.workspaces.select("CapacityWorkspaceKey", "WorkspaceName", "PremiumCapacityId").distinct()
+    c = m.capacities.select(F.col("capacityId").alias("PremiumCapacityId"), "CapacityName").distinct()
     names = w.join(c, "PremiumCapacityId", "left").drop("PremiumCapacityId")
     u = m.usage.select("CapacityWorkspaceKey", "Date", "sum_CU", "sum_duration", "ItemKind", "ItemName")
     joined = u.join(names, "CapacityWorkspaceKey", "left")
