@@ -238,8 +238,11 @@ DAY_WATERMARK = "2 days"
 def daily_capacity_cu_stream(usage: DataFrame, items: DataFrame, watermark: str = DAY_WATERMARK) -> DataFrame:
     """Streaming CU per capacity and day, closed once the watermark passes the day.
 
-    Metering windows repeated within the watermark count once; rows arriving
-    after their day closed are dropped.  State is bounded by the watermark.
+    The watermark trails the latest metered time by `watermark`.  A day is
+    emitted in the micro-batch after the watermark passes its end; rows for
+    it arriving after that are dropped (Spark filters late rows against the
+    previous batch's watermark).  Metering windows repeated within the
+    watermark count once, so state stays bounded by the watermark.
     """
     timed = usage.withColumn("event_time", F.col("Date").cast("timestamp")).withWatermark("event_time", watermark)
     unique = timed.dropDuplicatesWithinWatermark(schemas.USAGE_WINDOW)
@@ -249,12 +252,14 @@ def daily_capacity_cu_stream(usage: DataFrame, items: DataFrame, watermark: str
             .select(F.to_date(F.col("window.start")).alias("Date"), "capacityId", "cu_seconds", "rows"))
 
 
-def stream_daily_capacity_cu(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_daily_capacity_cu(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Closed daily CU totals per capacity from the usage stream, appended to a Parquet sink."""
     raw = Tables(spark, tables_dir)
     root = store_dir or store.new_store(spark, "stream-capacity-cu")
     out = f"{root}/daily_capacity_cu"
-    agg = daily_capacity_cu_stream(file_stream(spark, tables_dir, "usage_extract"), raw.item_extract)
+    src = file_stream(spark, tables_dir, "usage_extract", max_files_per_trigger)
+    agg = daily_capacity_cu_stream(src, raw.item_extract)
     q = (agg.writeStream.outputMode("append").format("parquet").option("path", out)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()

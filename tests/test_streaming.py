@@ -111,3 +111,21 @@ def test_cost_of_a_day_disappears_when_its_rate_is_restated_away(spark, scratch)
     assert final.count() == 0
     assert costs.compute_cost_by_day(spark, folder).count() == 0
 
+
+
+def test_windowed_totals_close_days_and_drop_later_rows(spark, scratch):
+    folder = scratch + "/in"
+    write_tables(spark, folder, item_extract=[("i1", "ws", "Report", "r", "C1", "W1")])
+    d1 = dt.date(2025, 3, 1)
+    _land(spark, folder, "usage_extract", [usage("i1", d1, "Report View", 10.0),
+                                           usage("i1", d1, "Report View", 10.0)])
+    _land(spark, folder, "usage_extract", [usage("i1", d1 + dt.timedelta(days=5), "Report View", 1.0)])
+    # The watermark (latest day minus 2) passed the first day; the next batch emits it.
+    _land(spark, folder, "usage_extract", [usage("i1", d1 + dt.timedelta(days=6), "Report View", 1.0)])
+    # Lands after the first day was emitted: dropped.
+    _land(spark, folder, "usage_extract", [usage("i1", d1, "Report View", 99.0, minute=5)])
+    _land(spark, folder, "usage_extract", [usage("i1", d1 + dt.timedelta(days=9), "Report View", 1.0)])
+    out = {(r.Date, r.capacityId): (r.cu_seconds, r.rows) for r in ingest.stream_daily_capacity_cu(
+        spark, folder, store_dir=scratch + "/stream", max_files_per_trigger=1).collect()}
+    assert out[(d1, "C1")] == (10.0, 1)
+    assert out[(d1 + dt.timedelta(days=5), "C1")] == (1.0, 1)
