@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargewise import schemas
-from chargewise.functions import normalize_key, parse_day, path_segment
+from chargewise.functions import parse_day, path_segment
 from chargewise.operators import facts, pricing
 from chargewise.operators.snapshots import latest_day_rows
 from chargewise.plans.model import Model
