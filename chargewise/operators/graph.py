@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewise.sources.store import new_store
+
 
 def deletion_variants(nodes: DataFrame, key: str = "key") -> DataFrame:
     """(key, variant, pos) for each single-character deletion of each non-empty key."""
@@ -39,16 +41,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, spark: SparkSession
                          key: str = "key") -> DataFrame:
     """(key, cluster) with cluster the smallest key of each component.
 
-    Min-label propagation over undirected edges until no label changes;
-    each round's labels are checkpointed to the shared folder, so lineage
-    stays short and a lost executor only repeats the current round.
+    Min-label propagation over undirected edges until no label changes.
+    The edges and each round's labels are written as tables in a folder of
+    this run under the shared folder, so every round reads short lineage
+    and a lost executor only repeats the current round.
     """
+    root = new_store(spark, "components")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col(key).alias("key"), F.col(key).alias("cluster")).distinct().checkpoint()
+    und = saved(und.filter(F.col("src") != F.col("dst")).distinct(), "edges")
+    labels = saved(nodes.select(F.col(key).alias("key"), F.col(key).alias("cluster")).distinct(), "labels-0")
+    round_no = 0
     while True:
+        round_no += 1
         pushed = labels.join(und, labels["key"] == und["src"]).select(F.col("dst").alias("key"), "cluster")
-        new = labels.unionByName(pushed).groupBy("key").agg(F.min("cluster").alias("cluster")).checkpoint()
+        new = saved(labels.unionByName(pushed).groupBy("key").agg(F.min("cluster").alias("cluster")),
+                    f"labels-{round_no}")
         changed = new.join(labels.withColumnRenamed("cluster", "_old"), "key") \
             .filter(F.col("cluster") != F.col("_old")).limit(1).count()
         labels = new
