@@ -42,3 +42,20 @@ def test_distributed_extraction_and_header_promotion(spark):
     assert got[(0, 4)] == ("Short", None)
     assert got[(1, 1)] == ("Notebook Runinner", "Spark CU")
     assert got[(3, 1)] == (None, None)
+
+
+def test_conflicting_overrides_fail_the_mapping(spark, scratch):
+    import datetime as dt
+
+    import pytest
+
+    from chargewise.plans.mapping import build_mapping
+    from tests.builders import page, write_tables
+    tables = write_tables(
+        spark, scratch + "/in",
+        meter_pages=[(1, "u", dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc),
+                      page([["Operation", "Billing meter"], ["Report View", "BI Usage CU"]]))],
+        meter_overrides=[("Stream Ingest", "Stream CU"), ("Stream-Ingest", "Lake CU"), (None, "BI Usage CU"),
+                         (None, "BI Usage CU")])
+    with pytest.raises(ValueError, match="streamingest"):
+        build_mapping(spark, tables, mapping_path=scratch + "/mapping")
