@@ -129,3 +129,20 @@ def test_windowed_totals_close_days_and_drop_later_rows(spark, scratch):
         spark, folder, store_dir=scratch + "/stream", max_files_per_trigger=1).collect()}
     assert out[(d1, "C1")] == (10.0, 1)
     assert out[(d1 + dt.timedelta(days=5), "C1")] == (1.0, 1)
+
+
+def test_storage_stream_equals_bulk(spark, scratch):
+    folder = scratch + "/in"
+    write_tables(spark, folder, workspace_extract=[workspace("W1", "ws one", "C1"), workspace("W2", "ws two", "C1")])
+    day = dt.datetime(2025, 3, 1)
+    row = ("W1", "C1", "Lake", "Lake-Lake Storage", "Lake Storage", day, 24.0, 1.0,
+           dt.datetime(2025, 3, 2, tzinfo=UTC))
+    _land(spark, folder, "storage_extract", [row, ("W2",) + row[1:]])
+    # A repeat that lands a day later, a late row for the same day and a row with both values missing.
+    _land(spark, folder, "storage_extract", [row[:8] + (dt.datetime(2025, 3, 3, tzinfo=UTC),),
+                                             row[:4] + ("Lake Soft Delete Storage", day, 2.0, 0.5,
+                                                        dt.datetime(2025, 3, 4, tzinfo=UTC)),
+                                             row[:6] + (None, None, dt.datetime(2025, 3, 4, tzinfo=UTC))])
+    final = ingest.stream_storage_ingest(spark, folder, store_dir=scratch + "/stream", max_files_per_trigger=1)
+    assert final.count() == 3
+    assert _same(final, usage_queries.daily_storage(spark, folder)) == []
