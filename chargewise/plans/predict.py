@@ -18,10 +18,15 @@ from chargewise.plans.model import Model
 
 
 def operation_features(usage: DataFrame) -> DataFrame:
-    """Distinct (OperationName_cleaned, feature, weight) from spellings and item kinds."""
-    words = (usage.select("OperationName_cleaned", F.explode(F.split(F.lower("OperationName"), "[^a-z]+")).alias("w"))
+    """Distinct (OperationName_cleaned, feature) from spellings and item kinds.
+
+    Spellings and (operation, kind) pairs are made distinct first, so the
+    word split runs once per spelling rather than once per usage row.
+    """
+    spellings = usage.select("OperationName_cleaned", "OperationName").distinct()
+    words = (spellings.select("OperationName_cleaned", F.explode(F.split(F.lower("OperationName"), "[^a-z]+")).alias("w"))
              .filter(F.length("w") > 0).select("OperationName_cleaned", F.concat(F.lit("word:"), "w").alias("feature")))
-    kinds = usage.filter(F.col("ItemKind").isNotNull()).select(
+    kinds = usage.filter(F.col("ItemKind").isNotNull()).select("OperationName_cleaned", "ItemKind").distinct().select(
         "OperationName_cleaned", F.concat(F.lit("kind:"), "ItemKind").alias("feature"))
     return (words.unionByName(kinds).filter(F.col("OperationName_cleaned").isNotNull()
                                             & (F.col("OperationName_cleaned") != "")).distinct())
