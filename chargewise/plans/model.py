@@ -2,8 +2,9 @@
 
 `Model` builds every model table lazily from the raw extracts: the usage (U),
 storage (S) and billing (B) facts, the latest workspace (W) and capacity (C)
-snapshots, the mapping (M), the meter dimension and the daily rates.  Nothing
-runs until a query's result is written or collected.
+snapshots, the mapping (M), the meter dimension and the daily rates.  Only the
+small mapping table is materialised when first used (written under the shared
+folder); everything else runs when a query's result is written or collected.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ def content_fingerprint(df: DataFrame) -> tuple:
 
 
 class Model:
+    """Model tables and priced contributions over the landing tables of one folder."""
+
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.raw = Tables(spark, tables_dir)
