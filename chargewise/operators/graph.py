@@ -41,7 +41,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, spark: SparkSession
                          key: str = "key") -> DataFrame:
     """(key, cluster) with cluster the smallest key of each component.
 
-    Min-label propagation over undirected edges until no label changes.
+    Min-label propagation over undirected edges, with pointer jumping, until
+    no label changes.
     The edges and each round's labels are written as tables in a folder of
     this run under the shared folder, so every round reads short lineage
     and a lost executor only repeats the current round.
@@ -59,8 +60,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, spark: SparkSession
     while True:
         round_no += 1
         pushed = labels.join(und, labels["key"] == und["src"]).select(F.col("dst").alias("key"), "cluster")
-        new = saved(labels.unionByName(pushed).groupBy("key").agg(F.min("cluster").alias("cluster")),
-                    f"labels-{round_no}")
+        spread = labels.unionByName(pushed).groupBy("key").agg(F.min("cluster").alias("cluster"))
+        # Pointer jumping: a key also takes its label's label (a key of the same
+        # component), so long chains converge in far fewer rounds.
+        hop = spread.select(F.col("key").alias("_via"), F.col("cluster").alias("_hop"))
+        jumped = spread.join(hop, spread["cluster"] == hop["_via"], "left").select(
+            "key", F.least("cluster", F.coalesce("_hop", "cluster")).alias("cluster"))
+        new = saved(jumped, f"labels-{round_no}")
         changed = new.join(labels.withColumnRenamed("cluster", "_old"), "key") \
             .filter(F.col("cluster") != F.col("_old")).limit(1).count()
         labels = new

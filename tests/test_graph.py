@@ -36,3 +36,11 @@ def test_components_match_brute_force(spark):
     nodes = spark.createDataFrame([(k,) for k in keys], "key string")
     got = {r.key: r.cluster for r in connected_components(nodes, one_edit_links(nodes), spark).collect()}
     assert got == _brute(keys)
+
+
+def test_long_chains_match_brute_force(spark):
+    # Chains of insertions where each key is one edit from the next, plus a detached chain.
+    keys = ["x" * i for i in range(1, 26)] + ["pq" + "r" * i for i in range(0, 12)] + ["zzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzz"]
+    nodes = spark.createDataFrame([(k,) for k in keys], "key string")
+    got = {r.key: r.cluster for r in connected_components(nodes, one_edit_links(nodes), spark).collect()}
+    assert got == _brute(keys)
