@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from chargewise import schemas
 from chargewise.functions import parse_day
-from chargewise.operators import facts, mapping, pricing, rates, snapshots
+from chargewise.operators import facts, pricing, rates, snapshots
+from chargewise.plans.model import Model
 from chargewise.sources import store
 from chargewise.sources.extracts import Tables, table_path
 
@@ -188,9 +189,9 @@ def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | N
     root = store_dir or store.new_store(spark, "stream-cost")
     usage_fs, billing_fs = FactStream(spark, root, "usage"), FactStream(spark, root, "billing")
     cost_path = f"{root}/compute_cost_by_day"
-    links = pricing.workspace_capacity_links(snapshots.workspaces_snapshot(raw.workspace_extract),
-                                             snapshots.capacities_snapshot(raw.capacity_extract))
-    meters = mapping.meter_links(mapping.mapping_table(raw.meter_pages, raw.meter_overrides))
+    # Static dimensions: the snapshot links and the mapping, written once as a table.
+    model = Model(spark, tables_dir)
+    links, meters = model.capacity_links, model.meter_links
     changed: set = set()
     on_usage = usage_batch_handler(spark, usage_fs, raw.item_extract, on_days=changed.update)
     on_billing = billing_batch_handler(spark, billing_fs, on_days=changed.update)
