@@ -1,4 +1,4 @@
-"""Small landing tables written by the tests themselves."""
+"""Small landing tables written by the tests themselves; every row is made up for the tests."""
 
 from __future__ import annotations
 
