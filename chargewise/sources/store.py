@@ -123,14 +123,15 @@ def append_fact(spark: SparkSession, df: DataFrame, path: str, day_col: str) ->
 def append_if_nonempty(spark: SparkSession, df: DataFrame, path: str, day_col: str) -> int:
     """Append unless the batch is empty; returns the rows appended.
 
-    The batch is persisted so the emptiness check, the count and the write
-    share one computation.
+    The batch is persisted, so the count (which also answers emptiness) and
+    the write share one computation; a lost executor's cached blocks are
+    recomputed from lineage.
     """
     batch = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if batch.isEmpty():
-            return 0
         rows = batch.count()
+        if rows == 0:
+            return 0
         append_fact(spark, batch, path, day_col)
         return rows
     finally:
