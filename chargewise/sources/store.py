@@ -114,9 +114,14 @@ def by_day(df: DataFrame, day_col: str) -> DataFrame:
     return df.hint("rebalance", day_col)
 
 
-def append_fact(spark: SparkSession, df: DataFrame, path: str, day_col: str) -> None:
-    """Append rows partitioned by day; added columns are allowed, changed types are not."""
-    _check_append(spark, df, path)
+def append_fact(spark: SparkSession, df: DataFrame, path: str, day_col: str, check_schema: bool = True) -> None:
+    """Append rows partitioned by day; added columns are allowed, changed types are not.
+
+    check_schema=False skips reading the existing footers, for tables whose
+    schema this library alone writes (streaming state written every batch).
+    """
+    if check_schema:
+        _check_append(spark, df, path)
     by_day(df, day_col).write.mode("append").partitionBy(day_col).parquet(path)
 
 
@@ -138,9 +143,10 @@ def append_if_nonempty(spark: SparkSession, df: DataFrame, path: str, day_col: s
         batch.unpersist()
 
 
-def replace_days(spark: SparkSession, df: DataFrame, path: str, day_col: str) -> None:
+def replace_days(spark: SparkSession, df: DataFrame, path: str, day_col: str, check_schema: bool = True) -> None:
     """Overwrite only the day partitions present in df; other days stay."""
-    _check_append(spark, df, path)
+    if check_schema:
+        _check_append(spark, df, path)
     (by_day(df, day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col).parquet(path))
 

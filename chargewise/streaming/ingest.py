@@ -83,9 +83,9 @@ def usage_batch_handler(spark: SparkSession, fs: FactStream, items: DataFrame, o
         seen = store.read_table(spark, fs.seen)
         new = windows if seen is None else _null_safe_anti(
             windows, seen.filter(F.col("day").isin(days)), schemas.USAGE_WINDOW)
-        store.append_fact(spark, new, fs.seen, "day")
+        store.append_fact(spark, new, fs.seen, "day", check_schema=False)
         rows = store.read_table(spark, fs.seen).filter(F.col("day").isin(days))
-        store.replace_days(spark, facts.usage_fact(rows, items), fs.fact, "Date")
+        store.replace_days(spark, facts.usage_fact(rows, items), fs.fact, "Date", check_schema=False)
         if on_days is not None:
             on_days(days)
     return handle
@@ -120,9 +120,9 @@ def storage_batch_handler(spark: SparkSession, fs: FactStream, workspaces: DataF
             return
         seen = store.read_table(spark, fs.seen)
         new = rows if seen is None else _null_safe_anti(rows, seen.filter(F.col("day").isin(days)), STORAGE_ROW)
-        store.append_fact(spark, new, fs.seen, "day")
+        store.append_fact(spark, new, fs.seen, "day", check_schema=False)
         current = store.read_table(spark, fs.seen).filter(F.col("day").isin(days))
-        store.replace_days(spark, facts.storage_fact(current, workspaces), fs.fact, "Date")
+        store.replace_days(spark, facts.storage_fact(current, workspaces), fs.fact, "Date", check_schema=False)
     return handle
 
 
@@ -154,9 +154,9 @@ def billing_batch_handler(spark: SparkSession, fs: FactStream, on_days=None):
             return
         seen = store.read_table(spark, fs.seen)
         new = good if seen is None else _null_safe_anti(good, seen.filter(F.col("day").isin(days)), BILLING_ROW)
-        store.append_fact(spark, new.dropDuplicates(BILLING_ROW), fs.seen, "day")
+        store.append_fact(spark, new.dropDuplicates(BILLING_ROW), fs.seen, "day", check_schema=False)
         lines = store.read_table(spark, fs.seen).filter(F.col("day").isin(days))
-        store.replace_days(spark, facts.billing_fact(lines), fs.fact, "UsageDate")
+        store.replace_days(spark, facts.billing_fact(lines), fs.fact, "UsageDate", check_schema=False)
         if on_days is not None:
             on_days(days)
     return handle
@@ -212,7 +212,7 @@ def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | N
             F.lit(None).cast("string").alias("CapacityName"), F.lit(None).cast("int").alias("Year"),
             F.lit(None).cast("int").alias("Month"), F.lit(None).cast("double").alias("compute_cost"), "Date")
         rows = daily.select("CapacityName", "Year", "Month", "compute_cost", "Date").unionByName(markers)
-        store.replace_days(spark, rows, cost_path, "Date")
+        store.replace_days(spark, rows, cost_path, "Date", check_schema=False)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         changed.clear()
