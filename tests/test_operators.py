@@ -63,3 +63,19 @@ def test_one_survivor_per_group_with_earliest_order(spark):
     kept = sorted((r.k, r.t) for r in out if not r._repeat)
     assert kept == [("a", 1), ("b", 2)]
     assert sum(r._repeat for r in out) == 6
+
+
+def test_summarize_by_meter_matches_metered_quantities(spark, sf_dir):
+    from chargewise.plans.billing import metered_vs_billed_quantity
+    m = Model(spark, sf_dir)
+    # Metered CU-hours per meter over usage that reaches a capacity through the workspace snapshot.
+    by_meter = {r.billing_meter_cleaned: r.sum_CU / 3600 for r in summarize(
+        m, "usage", ["sum_CU"], ["billing_meter_cleaned"], where="CapacityName IS NOT NULL").collect()
+        if r.billing_meter_cleaned is not None and r.sum_CU is not None}
+    metered = {}
+    for r in metered_vs_billed_quantity(spark, sf_dir).collect():
+        if r.metered_cu_hours is not None:
+            metered[r.billing_meter_cleaned] = metered.get(r.billing_meter_cleaned, 0.0) + r.metered_cu_hours
+    assert by_meter.keys() == metered.keys()
+    for k, v in metered.items():
+        assert by_meter[k] == pytest.approx(v)
