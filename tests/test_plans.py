@@ -51,3 +51,27 @@ def test_hot_item_is_reduced_before_the_item_join(spark, sf_dir):
     if join_at < 0:
         join_at = plan.find("SortMergeJoin [ItemId")
     assert join_at >= 0 and "HashAggregate(keys=[ItemId" in plan[join_at:]
+
+
+READ_ONLY = {
+    costs: ["compute_cost", "storage_cost", "item_cost", "compute_cost_direct", "priced_usage", "compute_cost_by_day",
+            "compute_cost_by_operation", "compute_cost_by_item_kind", "compute_cost_by_region",
+            "compute_cost_by_resource_guid", "cost_by_month", "workspace_chargeback_monthly",
+            "cost_share_by_workspace", "top_items_by_cost", "month_to_date_cost", "forecast_capacity_cost"],
+    billing: ["daily_billing", "daily_rates", "billing_response_rows", "billing_restatements", "billing_summary",
+              "unallocated_bill", "metered_vs_billed_quantity", "rate_changes", "unknown_billing_capacities",
+              "mixed_currency_cells", "missing_billing_days", "allocation_coverage", "meter_rate_summary"],
+    usage: ["daily_usage", "daily_storage", "usage_summary", "dedupe_usage_extract", "late_arrivals", "idle_items",
+            "item_namesakes", "usage_spikes", "approx_distinct_items", "approx_cu_quantiles", "unmapped_operations",
+            "unpriced_usage", "storage_growth", "calendar_gaps"],
+    mapping: ["page_table_rows", "scraped_mapping_rows", "preview_meters", "mapping_conflicts",
+              "operation_spelling_variants"],
+    model_queries: ["drill_across", "slice_by_region", "cross_filter_operations", "relationship_violations"],
+}
+
+
+def test_no_read_only_query_plans_a_cartesian_product(spark, sf_dir):
+    for module, names in READ_ONLY.items():
+        for name in names:
+            plan = _plan(getattr(module, name)(spark, sf_dir))
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
