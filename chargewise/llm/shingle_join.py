@@ -25,14 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargewise.llm.tables import key_runs, saved
-from chargewise.llm.text_arrays import mix, shingle_sets
-from chargewise.operators.graph import connected_components
+from chargewise.llm.clusters import BLOCK_MEMBERS, linked_nodes
+from chargewise.llm.tables import saved
+from chargewise.llm.text_arrays import shingle_sets
 
 # Shingles are counted in this many slots; the table's size is the same for any corpus.
 COUNT_SLOTS = 1 << 19
-# More members than this are compared block by block, with a few members common to all blocks.
-BLOCK_MEMBERS = 2000
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -142,83 +140,6 @@ class _Sets:
         return out
 
 
-def _clusters(members, count: int) -> np.ndarray:
-    """Each member's cluster, named by a member; clusters are closed under links."""
-    label = np.arange(count)
-    waiting = np.arange(count)
-    while len(waiting):
-        front, waiting = [int(waiting[0])], waiting[1:]
-        root = front[0]
-        while front and len(waiting):
-            hit = members.linked(front.pop(), waiting)
-            found, waiting = waiting[hit], waiting[~hit]
-            label[found] = root
-            front.extend(found.tolist())
-    return label
-
-
-def _edges_within(rows: DataFrame, kind, percent: int) -> DataFrame:
-    """(src, dst) from each linked member to its cluster's first, for rows with `task_key` and `set_key`."""
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        src, dst = [], []
-        for run in key_runs(batches, ["task_key", "part"]):
-            if run.num_rows > 1:
-                names = run.column("set_key").to_pylist()
-                label = _clusters(kind(run, percent), len(names))
-                for i in np.flatnonzero(label != np.arange(len(names))):
-                    if names[i] != names[label[i]]:
-                        src.append(names[i])
-                        dst.append(names[label[i]])
-            if len(src) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(src, pa.binary()), pa.array(dst, pa.binary())], ["src", "dst"])
-                src, dst = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(src, pa.binary()), pa.array(dst, pa.binary())], ["src", "dst"])
-
-    return (rows.repartition("task_key", "part").sortWithinPartitions("task_key", "part")
-            .mapInArrow(link, "src binary, dst binary"))
-
-
-def linked_sets(rows: DataFrame, kind, percent: int, block: int) -> DataFrame:
-    """(set_key, cluster) for all sets that link with another under some `task_key`; links may chain.
-
-    A key with more than `block` members is dealt over several parts.  Some
-    members go to every part, so that most clusters join up; sets outside a key's
-    largest cluster then meet all its other members, in parts again.
-    """
-    spark = rows.sparkSession
-    sizes = rows.groupBy("task_key").agg(F.count("*").alias("members"))
-    rows = rows.join(sizes.filter("members > 1"), "task_key")
-    parts = F.ceil(F.col("members") / F.lit(block)).cast("int")
-    shuffled = F.xxhash64("set_key", F.lit(1))
-    common = (parts > 1) & (F.pmod(shuffled, F.col("members")) < block // 8)
-    dealt = rows.withColumn("part", F.explode(
-        F.when(common, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_key"), parts).cast("int")))))
-    edges = saved(_edges_within(dealt, kind, percent), "set-links").distinct()
-
-    def clusters(links: DataFrame) -> DataFrame:
-        nodes = links.select(F.col("src").alias("key")).union(links.select("dst")).distinct()
-        return connected_components(nodes, links, spark).select(F.col("key").alias("set_key"), "cluster")
-
-    found = clusters(edges)
-    large = sizes.filter(F.col("members") > block)
-    if large.isEmpty():
-        return found
-    rest = rows.filter(F.col("members") > block).join(found, "set_key", "left").withColumn(
-        "cluster", F.coalesce("cluster", "set_key"))
-    tops = (rest.groupBy("task_key", "cluster").agg(F.count("*").alias("n")).groupBy("task_key")
-            .agg(F.max(F.struct("n", "cluster")).alias("top"), F.sum("n").alias("all"))
-            .select("task_key", F.col("top.cluster").alias("top"), (F.col("all") - F.col("top.n")).alias("left_out")))
-    rest = saved(rest.join(tops.filter("left_out > 0"), "task_key"), "left-out-sets")
-    few = F.ceil(F.col("left_out") / F.lit(block)).cast("int")
-    own = F.pmod(F.xxhash64("set_key"), parts).cast("int")
-    every = rest.withColumn("few", F.explode(F.sequence(F.lit(0), few - 1))).withColumn("many", own)
-    alone = (rest.filter(F.col("cluster") != F.col("top")).withColumn("few", F.pmod(F.xxhash64("set_key"), few).cast("int"))
-             .withColumn("many", F.explode(F.sequence(F.lit(0), parts - 1))))
-    again = every.unionByName(alone).withColumn("part", F.col("few") * parts + F.col("many")).dropDuplicates(
-        ["task_key", "part", "set_key"])
-    return clusters(edges.union(_edges_within(again, kind, percent)).distinct())
-
-
 def _sets_of(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Texts to shingle sets; a text whose set is not the expected one (its id occurs twice) is left out."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +149,7 @@ def _sets_of(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                              for v, k in zip(sets, batch.column("set_key").to_pylist())], pa.bool_())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("task_key"), batch.column("set_key"), pa.array(sets, pa.binary())],
-                ["task_key", "set_key", "shingles"]).filter(keep)
+                ["task_key", "node", "shingles"]).filter(keep)
     return read
 
 
@@ -262,15 +183,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block:
               .select(F.col("shingle").alias("task_key"), "group_key"))
     own = sets.select(F.xxhash64("group_key").alias("task_key"), "set_key", "n_shingles", "bits")
     candidates = saved(shared.join(sets, "group_key").select(own.columns).unionByName(own), "shingle-candidates")
-    families = linked_sets(candidates, _Bitmaps, percent, block)
+    families = linked_nodes(candidates.withColumnRenamed("set_key", "node"), _Bitmaps, percent, block)
 
-    wanted = families.join(sets, "set_key").select(
+    wanted = families.withColumnRenamed("node", "set_key").join(sets, "set_key").select(
         F.col("doc_id").alias("_id"), F.col("set_key"), F.xxhash64("cluster").alias("task_key"))
     members = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("task_key", "set_key", "text")
-    members = saved(members.mapInArrow(_sets_of(size), "task_key long, set_key binary, shingles binary"), "shingle-sets")
-    found = linked_sets(members, _Sets, percent, block)
+    members = saved(members.mapInArrow(_sets_of(size), "task_key long, node binary, shingles binary"), "shingle-sets")
+    found = linked_nodes(members, _Sets, percent, block)
 
-    named = sets.select("set_key", "doc_id").join(found, "set_key", "left").select(
+    named = sets.select("set_key", "doc_id").join(found.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "set_key", F.min("doc_id").over(Window.partitionBy(F.coalesce("cluster", "set_key"))).alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -47,8 +47,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, row after the last, bytes, offsets) for runs of texts; a null text is empty."""
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES, most: int = 1 << 30) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, row after the last, bytes, offsets) for runs of texts; a null text is empty.
+
+    A run has at most `size` bytes, or one text, and at most `most` texts.
+    """
     if texts.null_count:
         texts = texts.fill_null("")
     texts = texts.cast(pa.large_string())
@@ -60,7 +63,8 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     lo = 0
     while lo < n:
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + BLOCK_BYTES, "right")) - 1)
+        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
+        hi = min(hi, lo + most)
         yield lo, hi, data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
         lo = hi
 
