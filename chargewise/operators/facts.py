@@ -34,6 +34,7 @@ def usage_item_days(usage: DataFrame, items: DataFrame) -> DataFrame:
     windows = usage.select(*schemas.USAGE_WINDOW).dropDuplicates()
     per_item = (windows.groupBy("ItemId", F.to_date("Date").alias("Date"), "OperationName")
                 .agg(F.sum("sum_CU").alias("sum_CU"), F.sum("sum_duration").alias("sum_duration")))
+    per_item = _both_null_dropped(per_item, "sum_CU", "sum_duration")
     attrs = items.select("ItemId", "WorkspaceName", "ItemKind", "ItemName", "capacityId", "WorkspaceId")
     return per_item.join(attrs, "ItemId", "left").withColumns({
         "OperationName_cleaned": normalize_key("OperationName"),

@@ -12,7 +12,7 @@ operation, kept columns) instead of every fact row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewise.functions import date_parts, priced_amount
@@ -102,12 +102,16 @@ def join_calendar(fact: DataFrame, calendar: DataFrame, day_col: str = "Date") -
 
 
 def join_billing_dimensions(billing: DataFrame, capacities: DataFrame, meters: DataFrame) -> DataFrame:
-    """Billing rows with their capacity (exact name match) and display meter (cleaned name).
+    """Each billing row once, with its capacity (exact name match) and its meter's display name.
 
-    Equal dimension rows count once; names matching nothing leave the
-    attributes NULL.
+    capacities: rows with extracted_at; of several with one name the latest, then
+    the smallest id, counts.  meters: one display name per cleaned meter.  Names
+    matching nothing leave the attributes NULL.
     """
-    c = capacities.select(F.col("CapacityName").alias("ResourceName"), "capacityId", "region").distinct()
-    mt = meters.select(F.col("billing_meter_cleaned").alias("Meter_cleaned"), "billing_meter").distinct()
-    return billing.join(c, "ResourceName", "left").join(mt, "Meter_cleaned", "left")
-
+    attributes = ["capacityId", "region", "sku", "Owners"]
+    latest = Window.partitionBy("CapacityName").orderBy(F.col("extracted_at").desc(), "capacityId")
+    c = (capacities.filter(F.col("CapacityName").isNotNull()).withColumn("_n", F.row_number().over(latest)).filter("_n = 1")
+         .select(F.col("CapacityName").alias("ResourceName"), *attributes))
+    mt = meters.select(F.col("billing_meter_cleaned").alias("Meter_cleaned"), "billing_meter")
+    return billing.join(c, "ResourceName", "left").join(mt, "Meter_cleaned", "left").select(
+        *billing.columns, *attributes, "billing_meter")

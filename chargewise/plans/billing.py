@@ -57,27 +57,31 @@ def billing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         *by, "cost", "quantity", "lines", F.coalesce("capacity_known", F.lit(False)).alias("capacity_known"))
 
 
-def survivors(rows: DataFrame, group: list[str], order: list[str] | None = None) -> DataFrame:
-    """rows tagged with `_repeat`: within each group (NULLs equal) all rows but one are repeats.
+def counted_copies(rows: DataFrame, group: list[str], order: list[str] | None = None) -> DataFrame:
+    """Distinct rows with `_copies`, how often each occurs, and `_first`, whether one of them leads its group.
 
-    Every row gets a row id; the survivor of a group is its first row by
-    `order` then id, found by a partial aggregate and joined back.  Raw rows
-    stay spread over tasks (adaptive execution splits a hot join partition),
-    so a group of copies holding most of the table is never one task.
+    A group holds the rows equal in `group` (NULLs equal); its first distinct row by
+    `order` leads.  The rows are dealt by `group` once, for both steps.
     """
-    order = list(order or [])
-    tagged = rows.withColumn("_rid", F.monotonically_increasing_id())
-    firsts = tagged.groupBy(*group).agg(F.min(F.struct(*order, "_rid"))["_rid"].alias("_survivor"))
-    firsts = firsts.select(*[F.col(c).alias(f"_g_{c}") for c in group], "_survivor")
-    cond = [tagged[c].eqNullSafe(firsts[f"_g_{c}"]) for c in group]
-    joined = tagged.join(firsts, cond)
-    return joined.select(*rows.columns, (F.col("_rid") != F.col("_survivor")).alias("_repeat"))
+    distinct = rows.repartition(*group).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if set(group) == set(rows.columns):
+        return distinct.withColumn("_first", F.lit(True))
+    lead = Window.partitionBy(*group).orderBy(*(order or []))
+    return distinct.withColumn("_first", F.row_number().over(lead) == 1)
+
+
+def with_repeats(checked: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with their `_reason`, each as often as it occurs; all but a group's first otherwise passing row repeat it."""
+    kept = F.when(F.col("_reason").isNull() & F.col("_first"), 1).otherwise(0)
+    reasons = F.concat(F.array_repeat(F.lit(None).cast("string"), kept),
+                       F.array_repeat(F.coalesce("_reason", F.lit("repeat")), (F.col("_copies") - kept).cast("int")))
+    return checked.select(*cols, F.explode(reasons).alias("_reason"))
 
 
 def billing_line_checks(lines: DataFrame, capacity_extract: DataFrame) -> DataFrame:
     """Every billing line with the first check it fails (`_reason`, NULL when it passes)."""
     raw = schemas.BILLING_LINES.fieldNames()
-    tagged = survivors(lines.select(*raw), raw)
+    tagged = counted_copies(lines.select(*raw), raw)
     latest = lines.groupBy("SubscriptionId", "UsageDate").agg(F.max("pulled_at").alias("_latest"))
     names = capacity_extract.select(F.col("CapacityName").alias("_name")).distinct() \
         .withColumn("_known", F.lit(True))
@@ -89,9 +93,8 @@ def billing_line_checks(lines: DataFrame, capacity_extract: DataFrame) -> DataFr
               .when(F.col("_name").isNull(), "no_resource_name")
               .when(F.col("_known").isNull(), "unknown_capacity")
               .when(F.col("UsageQuantity") == 0, "zero_quantity")
-              .when(F.col("pulled_at") < F.col("_latest"), "superseded")
-              .when(F.col("_repeat"), "repeat"))
-    return g.select(*raw, reason.alias("_reason"))
+              .when(F.col("pulled_at") < F.col("_latest"), "superseded"))
+    return with_repeats(g.withColumn("_reason", reason), raw)
 
 
 def split_by_reason(checked: DataFrame, cols: list[str]):
@@ -101,22 +104,27 @@ def split_by_reason(checked: DataFrame, cols: list[str]):
     return quarantined, passed
 
 
-def split_billing_lines(lines: DataFrame, capacity_extract: DataFrame):
-    """(quarantined lines with reason, passing lines) of landed billing lines."""
-    return split_by_reason(billing_line_checks(lines, capacity_extract), schemas.BILLING_LINES.fieldNames())
+def write_split(checked: DataFrame, cols: list[str], path: str) -> DataFrame:
+    """Write failing rows to path and passing rows to path + '_passed'; the failing rows, read back."""
+    spark = checked.sparkSession
+    whole = f"{store.new_store(spark, 'checked')}/rows"
+    checked.write.parquet(whole)
+    quarantined, passed = split_by_reason(spark.read.schema(checked.schema).parquet(whole), cols)
+    quarantined.write.mode("overwrite").parquet(path)
+    passed.write.mode("overwrite").parquet(f"{path}_passed")
+    return spark.read.schema(quarantined.schema).parquet(path)
 
 
 def validate_billing_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Billing lines that cannot be priced or would be counted wrongly, with the first failing reason.
 
-    Failing lines are written to a quarantine table (a fresh run folder under
-    the shared folder unless a path is given) and read back.
+    Failing lines are written to a quarantine table (in a folder of this run
+    unless a path is given) and read back; the other lines are written beside it,
+    to a table of the same name with `_passed` added.
     """
     m = Model(spark, tables_dir)
-    quarantined, _ = split_billing_lines(m.raw.billing_lines, m.raw.capacity_extract)
     path = quarantine_path or f"{store.new_store(spark, 'quarantine')}/billing_lines"
-    quarantined.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_split(billing_line_checks(m.raw.billing_lines, m.raw.capacity_extract), schemas.BILLING_LINES.fieldNames(), path)
 
 
 def unallocated_bill(spark: SparkSession, tables_dir: str) -> DataFrame:

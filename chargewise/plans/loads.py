@@ -314,9 +314,9 @@ def reload_usage_days(spark: SparkSession, tables_dir: str, run_at=None, days=No
     days = sorted(set(days))
     if not days:
         return spark.createDataFrame([], schemas.USAGE_FACT)
-    in_days = F.to_date("Date").isin(days)
+    in_days = _day_range("Date", days[0] - dt.timedelta(days=1), days[-1]) & F.to_date("Date").isin(days)
     batch = facts.usage_fact(landed.filter(in_days), raw.item_extract)
-    store.replace_days(spark, batch, st.path("usage_fact"), "Date")
+    store.replace_days(spark, batch, st.path("usage_fact"), "Date", days=days)
     return st.read("usage_fact", schemas.USAGE_FACT).filter(F.col("Date").isin(days)) \
         .select(*schemas.USAGE_FACT.fieldNames())
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise.functions import normalize_key
-from chargewise.operators.mapping import latest_fetches, promote_header
+from chargewise.operators.mapping import latest_fetches, mapping_table, meter_table, promote_header
 from chargewise.operators.graph import connected_components, one_edit_links
 from chargewise.plans.model import Model
 from chargewise.sources import store
@@ -26,12 +26,17 @@ def scraped_mapping_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promote_header(html_table_rows(pages))
 
 
-def build_mapping(spark: SparkSession, tables_dir: str, mapping_path: str | None = None) -> DataFrame:
-    """The operation-to-meter mapping with overrides winning; written once, merging schemas."""
-    m = Model(spark, tables_dir)
-    path = mapping_path or f"{store.new_store(spark, 'model')}/mapping"
-    store.write_snapshot_merge_schema(spark, m.mapping, path)
-    return spark.read.parquet(path)
+def build_mapping(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The operation-to-meter mapping with overrides winning.
+
+    The mapping is written once, merging schemas, and the meter table is derived
+    from what was written.  Both lie in store_dir, by default a folder of this run.
+    """
+    raw, root = Model(spark, tables_dir).raw, store_dir or store.new_store(spark, "model")
+    store.write_snapshot_merge_schema(spark, mapping_table(raw.meter_pages, raw.meter_overrides), f"{root}/mapping")
+    written = spark.read.parquet(f"{root}/mapping")
+    store.write_snapshot_merge_schema(spark, meter_table(written), f"{root}/meters")
+    return written
 
 
 def build_meters(spark: SparkSession, tables_dir: str, meters_path: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargewise import schemas
 from chargewise.operators import facts, mapping, pricing, rates, snapshots
@@ -20,18 +19,6 @@ from chargewise.sources import store
 from chargewise.sources.extracts import Tables
 
 
-# Mapping tables written in this application, by content of their inputs.
-_MAPPING_TABLES: dict[tuple, str] = {}
-
-
-def content_fingerprint(df: DataFrame) -> tuple:
-    """Row count and order-independent hashes of a small table's rows (one aggregate)."""
-    h1 = F.xxhash64(*[F.col(c) for c in df.columns])
-    h2 = F.xxhash64(F.lit("salt"), *[F.col(c) for c in df.columns])
-    row = df.agg(F.count(F.lit(1)), F.bit_xor(h1), F.bit_xor(h2)).first()
-    return tuple(row)
-
-
 class Model:
     """Model tables and priced contributions over the landing tables of one folder."""
 
@@ -50,21 +37,15 @@ class Model:
 
     @cached_property
     def mapping(self) -> DataFrame:
-        """The mapping, built once and written as a table under the shared folder.
+        """The mapping, built from the current pages and overrides and written as a table under the shared folder.
 
         It is a small dimension that priced queries read several times; the
         written table keeps the page parse and the override upsert from
         running again for each use, cuts their lineage, and gives the planner
-        its real (small) size.  Within one application the table is reused
-        while the pages and overrides keep the same content.
+        its real (small) size.
         """
-        pages, overrides = self.raw.meter_pages, self.raw.meter_overrides
-        key = (self.spark.sparkContext.applicationId, content_fingerprint(pages), content_fingerprint(overrides))
-        path = _MAPPING_TABLES.get(key)
-        if path is None or store.read_table(self.spark, path) is None:
-            path = f"{store.new_store(self.spark, 'model')}/mapping"
-            mapping.mapping_table(pages, overrides).write.parquet(path)
-            _MAPPING_TABLES[key] = path
+        path = f"{store.new_store(self.spark, 'model')}/mapping"
+        mapping.mapping_table(self.raw.meter_pages, self.raw.meter_overrides).write.parquet(path)
         return self.spark.read.schema(schemas.MAPPING).parquet(path)
 
     @cached_property

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargewise.functions import normalize_key
 from chargewise.operators import pricing
+from chargewise.operators.snapshots import latest_day_rows
 from chargewise.plans.model import Model
 
 DEFAULT_REGIONS = ("north-a",)
@@ -77,9 +78,8 @@ def cross_filter_operations(spark: SparkSession, tables_dir: str, operations=DEF
 
 def _violations(name: str, many: DataFrame, many_col: str, one: DataFrame, one_col: str) -> DataFrame:
     one_keys = one.select(F.col(one_col).alias("_k")).filter(F.col("_k").isNotNull())
-    orphans = (many.select(F.col(many_col).alias("_k"))
+    orphans = (many.groupBy(F.col(many_col).alias("_k")).agg(F.count(F.lit(1)).alias("rows"))
                .join(one_keys.distinct(), "_k", "left_anti")
-               .groupBy("_k").agg(F.count(F.lit(1)).alias("rows"))
                .select(F.lit(name).alias("relationship"), F.lit("orphan").alias("kind"),
                        F.col("_k").alias("key_value"), "rows"))
     dupes = (one_keys.groupBy("_k").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
@@ -115,46 +115,81 @@ FACT_VALUES = {
 }
 
 
-def summarize(m: Model, fact: str, values=None, by=(), where=None) -> DataFrame:
-    """Sums of a fact's values by any attribute reachable through the model's links.
+def _reached(rows: DataFrame, links: DataFrame, key: str, by: list[str], where: dict) -> DataFrame:
+    """rows with the attributes `by` that links give their key; rows that reach no allowed value go.
 
-    fact: 'usage', 'storage' or 'billing'; values default to the fact's two
-    measures; by and where may name fact columns, capacity attributes
-    (CapacityName, region, sku, ...), the meter (billing_meter_cleaned,
-    billing_meter) and calendar Year and Month.  where is a Column or SQL
-    text applied before summing, as a report slicer is.  A dimension is
-    joined only when a by or where column needs it.
+    A row repeats only for distinct combinations of `by`.  Attributes are named `_a_...`.
     """
-    values = list(values or FACT_VALUES[fact])
-    df = {"usage": m.usage, "storage": m.storage, "billing": m.billing}[fact]
+    for name, allowed in where.items():
+        links = links.filter(F.col(f"_a_{name}").isin(list(allowed)))
+    links = links.filter(F.col("_key").isNotNull()).select("_key", *[f"_a_{c}" for c in by]).distinct()
+    return rows.join(links, rows[key] == links["_key"], "inner" if where else "left").drop("_key")
+
+
+def summarize(m: Model, fact: str, by=(), where: dict | None = None) -> DataFrame:
+    """Sums of a fact's two values by any attributes of the model, under filters on any attributes.
+
+    fact: 'usage', 'storage' or 'billing'.  by: attribute names; where: allowed values
+    by attribute, compared exactly.  Attributes are columns of workspaces, capacities
+    and meters, else of the fact itself, and the day's Year and Month.  One that the fact
+    doesn't reach is null and passes no filter.  The fact is summed by its keys before
+    it meets the dimensions.
+    """
+    by, where = list(by), dict(where or {})
+    df, values = getattr(m, fact), FACT_VALUES[fact]
     day = "UsageDate" if fact == "billing" else "Date"
-    wanted = set(by)
-    if where is not None:
-        wanted |= {c for c in (m.capacities.columns + ["billing_meter", "billing_meter_cleaned", "Year", "Month"])
-                   if c in str(where)}
-    capacity_cols = [c for c in m.capacities.columns if c in wanted and c not in df.columns]
-    if capacity_cols:
-        if fact == "billing":
-            caps = m.capacities.select(F.col("CapacityName").alias("ResourceName"),
-                                       *[c for c in capacity_cols if c != "CapacityName"]).distinct()
-            df = df.join(caps, "ResourceName", "left")
-            if "CapacityName" in capacity_cols:
-                df = df.withColumn("CapacityName", F.col("ResourceName"))
-        else:
-            w = m.workspaces.select("CapacityWorkspaceKey", F.col("PremiumCapacityId").alias("_cap")).distinct()
-            c = m.capacities.select(F.col("capacityId").alias("_cap"), *capacity_cols).distinct()
-            df = df.join(w.join(c, "_cap").drop("_cap"), "CapacityWorkspaceKey", "left")
-    if wanted & {"billing_meter", "billing_meter_cleaned"}:
+    wanted = list(dict.fromkeys([*by, *where]))
+    workspace = [c for c in wanted if c in m.workspaces.columns]
+    capacity = [c for c in wanted if c in m.capacities.columns and c not in workspace]
+    meter = [c for c in wanted if c in ("billing_meter_cleaned", "billing_meter")]
+    own = [c for c in wanted if c not in workspace + capacity + meter]
+    part = {"Year": F.year(day), "Month": F.month(day)}
+    types = {f.name: f.dataType for f in [*m.workspaces.schema.fields, *m.capacities.schema.fields]}
+    df = df.withColumns({f"_a_{c}": part[c] if c in part else F.col(c) if c in df.columns else F.lit(None).cast("string") for c in own} or {
+        "_a_": F.lit(0)})
+    for c in own:
+        if c in where:
+            df = df.filter(F.col(f"_a_{c}").isin(list(where[c])))
+    keys = ["ResourceName", "Meter_cleaned"] if fact == "billing" else ["CapacityWorkspaceKey", "OperationName_cleaned"]
+    df = df.groupBy(*keys, *[f"_a_{c}" for c in own]).agg(*[F.sum(v).alias(v) for v in values])
+
+    hosts = m.capacities.select(F.col("capacityId").alias("_id"), "CapacityName", *[F.col(c).alias(f"_a_{c}") for c in capacity])
+    if fact == "billing":
+        df = df.withColumns({f"_a_{c}": F.lit(None).cast(types[c]) for c in workspace}) if workspace else df
+        if any(c in where for c in workspace):
+            df = df.filter(F.lit(False))
+        if capacity:
+            df = _reached(df, hosts.withColumnRenamed("CapacityName", "_key"), "ResourceName", [c for c in capacity if c in by],
+                          {c: where[c] for c in capacity if c in where})
+    elif workspace or capacity:
+        homes = m.workspaces.select(F.col("CapacityWorkspaceKey").alias("_key"), "PremiumCapacityId",
+                                    *[F.col(c).alias(f"_a_{c}") for c in workspace])
+        links = homes.join(hosts, homes["PremiumCapacityId"] == hosts["_id"], "left")
+        df = _reached(df, links, "CapacityWorkspaceKey", [c for c in workspace + capacity if c in by],
+                      {c: where[c] for c in workspace + capacity if c in where})
+    if meter:
+        links = m.meter_spellings.select(F.col("billing_meter_cleaned").alias("_a_billing_meter_cleaned"), F.col("billing_meter").alias("_a_billing_meter"))
         if fact == "billing":
-            df = df.join(m.meters.select(F.col("billing_meter_cleaned").alias("Meter_cleaned"),
-                                         "billing_meter").distinct(), "Meter_cleaned", "left") \
-                .withColumn("billing_meter_cleaned", F.col("Meter_cleaned"))
+            links = links.withColumn("_key", F.col("_a_billing_meter_cleaned"))
         else:
-            df = df.join(m.meter_links.withColumnRenamed("operation_cleaned", "OperationName_cleaned"),
-                         "OperationName_cleaned", "left").join(m.meter_spellings, "billing_meter_cleaned", "left")
-    if wanted & {"Year", "Month"}:
-        df = pricing.with_month(df, day)
-    if where is not None:
-        df = df.filter(where)
-    return df.groupBy(*by).agg(*[F.sum(v).alias(v) for v in values])
+            links = links.join(m.meter_links.select(F.col("operation_cleaned").alias("_key"), F.col("billing_meter_cleaned").alias("_m")),
+                               F.col("_m") == F.col("_a_billing_meter_cleaned")).drop("_m")
+        df = _reached(df, links, keys[1], [c for c in meter if c in by], {c: where[c] for c in meter if c in where})
+    return df.groupBy(*[F.col(f"_a_{c}").alias(c) for c in by]).agg(*[F.sum(v).alias(v) for v in values])
 
+
+def summarize_model(spark: SparkSession, tables_dir: str, by=("region", "sku", "billing_meter_cleaned"),
+                    where: dict | None = None) -> DataFrame:
+    """Usage, storage and billing totals side by side, by any attributes and under any filters of the model."""
+    m = Model(spark, tables_dir)
+    out = None
+    for fact in FACT_VALUES:
+        part = summarize(m, fact, by, where)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.groupBy(*by).agg(*[F.sum(v).alias(v) for values in FACT_VALUES.values() for v in values])
+
+
+def billing_with_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every billing fact row once, with its capacity's id, region, sku and owners and its meter's display name."""
+    m = Model(spark, tables_dir)
+    return pricing.join_billing_dimensions(m.billing, latest_day_rows(m.raw.capacity_extract), m.meter_spellings)

@@ -62,6 +62,13 @@ def predict(features: DataFrame, counts: DataFrame, meters: DataFrame) -> DataFr
     scored = scored.withColumn("confidence", F.col("p") / F.sum("p").over(w))
     best = scored.groupBy("OperationName_cleaned").agg(
         F.max_by(F.struct("billing_meter_cleaned", "confidence", "shared_features"), "score").alias("b"))
+    # An operation that shares no feature with a mapped one gets the commonest meter, at its share of the mapped ones.
+    common = meters.orderBy(F.col("log_prior").desc(), "billing_meter_cleaned").first()
+    if common is not None:
+        rest = n.join(best, "OperationName_cleaned", "left_anti").select("OperationName_cleaned", F.struct(
+            F.lit(common["billing_meter_cleaned"]).alias("billing_meter_cleaned"),
+            F.exp(F.lit(common["log_prior"])).alias("confidence"), F.lit(0).cast("long").alias("shared_features")).alias("b"))
+        best = best.unionByName(rest)
     return best.select("OperationName_cleaned", F.col("b.billing_meter_cleaned").alias("suggested_meter_cleaned"),
                        F.col("b.confidence").alias("confidence"), F.col("b.shared_features").alias("shared_features"))
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargewise import schemas
-from chargewise.functions import normalize_key, utc_date
+from chargewise.functions import normalize_key, parse_day, utc_date
 from chargewise.operators import pricing
+from chargewise.plans.billing import counted_copies, with_repeats, write_split
 from chargewise.plans.model import Model
 from chargewise.sources import store
 from chargewise.sources.calendar import DEFAULT_DAYS, DEFAULT_START, calendar
@@ -53,34 +54,25 @@ def usage_row_checks(usage: DataFrame, items: DataFrame) -> DataFrame:
     Among rows of one metering window (NULLs equal) the survivor is one row
     with the earliest landing; every other row repeats it.
     """
-    from chargewise.plans.billing import survivors
     cols = schemas.USAGE_EXTRACT.fieldNames()
-    tagged = survivors(usage.select(*cols), schemas.USAGE_WINDOW, order=["landed_at"])
+    tagged = counted_copies(usage.select(*cols), schemas.USAGE_WINDOW, order=["landed_at"])
     known = items.select("ItemId").distinct().withColumn("_known", F.lit(True))
     g = tagged.join(known, "ItemId", "left")
     reason = (F.when(F.col("OperationName").isNull() | (normalize_key("OperationName") == ""), "null_operation")
               .when(F.col("sum_CU").isNull() & F.col("sum_duration").isNull(), "no_values")
-              .when(F.col("_known").isNull(), "unknown_item")
-              .when(F.col("_repeat"), "repeat"))
-    return g.select(*cols, reason.alias("_reason"))
-
-
-def split_usage_extract(usage: DataFrame, items: DataFrame):
-    """(quarantined rows with reason, passing rows) of the usage extract."""
-    from chargewise.plans.billing import split_by_reason
-    return split_by_reason(usage_row_checks(usage, items), schemas.USAGE_EXTRACT.fieldNames())
+              .when(F.col("_known").isNull(), "unknown_item"))
+    return with_repeats(g.withColumn("_reason", reason), cols)
 
 
 def validate_usage_extract(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Usage rows no cost can use or that repeat another row, with the first failing reason.
 
-    Failing rows are written to a quarantine table and read back.
+    Failing rows are written to a quarantine table and read back; the other rows
+    are written beside it, to a table of the same name with `_passed` added.
     """
     m = Model(spark, tables_dir)
-    quarantined, _ = split_usage_extract(m.raw.usage_extract, m.raw.item_extract)
     path = quarantine_path or f"{store.new_store(spark, 'quarantine')}/usage_extract"
-    quarantined.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_split(usage_row_checks(m.raw.usage_extract, m.raw.item_extract), schemas.USAGE_EXTRACT.fieldNames(), path)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +105,7 @@ def item_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = items.groupBy(*key).agg(F.sort_array(F.collect_set("ItemId")).alias("item_ids")) \
         .filter(F.size("item_ids") > 1)
     members = groups.select(*key, F.explode("item_ids").alias("ItemId"))
-    cu = (m.raw.usage_extract.select(*schemas.USAGE_WINDOW).dropDuplicates()
+    cu = (m.raw.usage_extract.select(*schemas.USAGE_WINDOW).join(members.select("ItemId"), "ItemId", "left_semi").dropDuplicates()
           .groupBy("ItemId").agg(F.sum("sum_CU").alias("cu")))
     per_group = members.join(cu, "ItemId", "left").groupBy(*key).agg(
         F.coalesce(F.sum("cu"), F.lit(0.0)).alias("cu_seconds"))
@@ -152,8 +144,7 @@ def approx_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct items per capacity and day (about 2% error)."""
     m = Model(spark, tables_dir)
     items = m.raw.item_extract.select("ItemId", "capacityId").filter(F.col("capacityId").isNotNull())
-    # One row per item-day before the join, so a hot item is not one join task.
-    u = m.raw.usage_extract.select("ItemId", F.to_date("Date").alias("Date")).distinct()
+    u = m.raw.usage_extract.select("ItemId", F.to_date("Date").alias("Date"))
     return (u.join(items, "ItemId").groupBy("capacityId", "Date")
             .agg(F.approx_count_distinct("ItemId", 0.01).cast("double").alias("approx_items")))
 
@@ -220,3 +211,20 @@ def calendar_gaps(spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT
 
     return (side(m.usage, "usage", "Date").unionByName(side(m.storage, "storage", "Date"))
             .unionByName(side(m.billing, "billing", "UsageDate")))
+
+
+def build_calendar(spark: SparkSession, tables_dir: str, start: dt.date | None = None, days: int | None = None,
+                   calendar_path: str | None = None) -> DataFrame:
+    """The calendar table: `days` days from start, by default the whole years that usage, storage and billing touch.
+
+    The stored table (in a folder of this run unless a path is given) is replaced.
+    """
+    raw = Model(spark, tables_dir).raw
+    if start is None:
+        found = (raw.usage_extract.select(F.to_date("Date").alias("d")).unionByName(raw.storage_extract.select(F.to_date("Date").alias("d")))
+                 .unionByName(raw.billing_lines.select(parse_day("UsageDate").alias("d"))).agg(F.min("d"), F.max("d")).first())
+        start = dt.date(found[0].year, 1, 1) if found[0] else dt.date(2025, 1, 1)
+        days = (dt.date(found[1].year, 12, 31) - start).days + 1 if found[0] else 0
+    path = calendar_path or f"{store.new_store(spark, 'model')}/calendar"
+    store.write_snapshot(calendar(spark, start, days), path, schemas.CALENDAR)
+    return spark.read.schema(schemas.CALENDAR).parquet(path)

@@ -29,8 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_store(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared folder, owned by this run."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    """A fresh folder under the shared folder, owned by this run and removed when the session's JVM ends."""
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -143,12 +148,21 @@ def append_if_nonempty(spark: SparkSession, df: DataFrame, path: str, day_col: s
         batch.unpersist()
 
 
-def replace_days(spark: SparkSession, df: DataFrame, path: str, day_col: str, check_schema: bool = True) -> None:
-    """Overwrite only the day partitions present in df; other days stay."""
+def replace_days(spark: SparkSession, df: DataFrame, path: str, day_col: str, check_schema: bool = True,
+                 days=()) -> None:
+    """Overwrite the day partitions present in df and those listed in days; other days stay.
+
+    A listed day without rows ends up as a partition without rows.
+    """
     if check_schema:
         _check_append(spark, df, path)
     (by_day(df, day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col).parquet(path))
+    if days:
+        filled = {r[0] for r in df.select(day_col).distinct().collect()}
+        nothing = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != day_col]))
+        for day in sorted(set(days) - filled):
+            nothing.write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -149,7 +149,7 @@ def billing_batch_handler(spark: SparkSession, fs: FactStream, on_days=None):
         good = facts.capacity_lines(typed.drop("day"))
         days = _days(good, "day")
         if not bad.isEmpty():
-            bad.write.mode("append").parquet(fs.quarantine)
+            bad.write.mode("overwrite").parquet(f"{fs.quarantine}/batch={epoch_id}")
         if not days:
             return
         seen = store.read_table(spark, fs.seen)

@@ -3,11 +3,19 @@
 import datetime as dt
 
 import pytest
+
+from tests.builders import usage, write_tables
 from pyspark.sql import functions as F
 
+from chargewise import schemas
+from chargewise.operators.mapping import meter_spellings
 from chargewise.operators.pricing import join_billing_dimensions, join_calendar
+from chargewise.plans.billing import counted_copies, with_repeats
+from chargewise.plans.loads import reload_usage_days
+from chargewise.plans.mapping import build_mapping
 from chargewise.plans.model import Model
-from chargewise.plans.model_queries import summarize
+from chargewise.plans.model_queries import summarize, summarize_model
+
 from chargewise.sources.calendar import calendar
 from chargewise.sources.extracts import clean_headers, union_tables
 
@@ -34,48 +42,63 @@ def test_calendar_and_join(spark):
     assert got == [(dt.date(2025, 3, 1), 2025, 3), (dt.date(2026, 1, 1), None, None)]
 
 
-def test_billing_dimensions(spark):
-    b = spark.createDataFrame([("capa", "biusagecu"), ("CAPA", "orphan")], "ResourceName string, Meter_cleaned string")
-    c = spark.createDataFrame([("C1", "capa", "north"), ("C1", "capa", "north")],
-                              "capacityId string, CapacityName string, region string")
-    mt = spark.createDataFrame([("biusagecu", "BI Usage CU")], "billing_meter_cleaned string, billing_meter string")
-    got = sorted(tuple(r) for r in join_billing_dimensions(b, c, mt).select(
-        "ResourceName", "capacityId", "billing_meter").collect())
-    assert got == [("CAPA", None, None), ("capa", "C1", "BI Usage CU")]
+def test_billing_dimensions_never_repeat_a_line(spark):
+    b = spark.createDataFrame([("capa", "biusagecu", 10.0), ("CAPA", "orphan", 1.0)], "ResourceName string, Meter_cleaned string, PreTaxCost double")
+    c = spark.createDataFrame([("C2", "capa", "south", "S", "o", 2), ("C1", "capa", "north", "S", "o", 2), ("C0", "capa", "old", "S", "o", 1)],
+                              "capacityId string, CapacityName string, region string, sku string, Owners string, extracted_at int")
+    mapping = spark.createDataFrame([("a", "BI Usage CU", "a", "biusagecu"), ("b", "BI usage CU", "b", "biusagecu")], schemas.MAPPING)
+    got = sorted((r.ResourceName, r.capacityId, r.region, r.billing_meter, r.PreTaxCost)
+                 for r in join_billing_dimensions(b, c, meter_spellings(mapping)).collect())
+    assert got == [("CAPA", None, None, None, 1.0), ("capa", "C1", "north", "BI Usage CU", 10.0)]
 
 
 def test_summarize_matches_direct_sums(spark, sf_dir):
     m = Model(spark, sf_dir)
-    by_region = {r.region: r.sum_CU for r in summarize(m, "usage", ["sum_CU"], ["region"]).collect()}
+    by_region = {r.region: r.sum_CU for r in summarize(m, "usage", ["region"]).collect()}
     assert sum(v for v in by_region.values() if v is not None) == pytest.approx(
         m.usage.agg(F.sum("sum_CU")).first()[0])
-    sliced = summarize(m, "billing", ["PreTaxCost"], ["Year", "Month"], where="region = 'north-a'")
-    direct = (m.billing.join(m.capacities.filter("region = 'north-a'").select(
+    region = m.capacities.filter("region is not null").first()["region"]
+    sliced = summarize(m, "billing", ["Year", "Month"], where={"region": [region]})
+    direct = (m.billing.join(m.capacities.filter(F.col("region") == region).select(
         F.col("CapacityName").alias("ResourceName")).distinct(), "ResourceName").agg(F.sum("PreTaxCost")).first()[0])
     assert sum(r.PreTaxCost for r in sliced.collect()) == pytest.approx(direct)
+    assert summarize(m, "billing", ["Year"], where={"WorkspaceName": ["x"]}).collect() == []
 
 
-def test_one_survivor_per_group_with_earliest_order(spark):
-    from chargewise.plans.billing import survivors
-    rows = [("a", None, 3)] * 5 + [("a", None, 1), ("a", None, 1), ("b", "x", 2)]
-    df = spark.createDataFrame(rows, "k string, n string, t int").repartition(3)
-    out = survivors(df, ["k", "n"], order=["t"]).collect()
-    kept = sorted((r.k, r.t) for r in out if not r._repeat)
-    assert kept == [("a", 1), ("b", 2)]
-    assert sum(r._repeat for r in out) == 6
-
-
-def test_summarize_by_meter_matches_metered_quantities(spark, sf_dir):
-    from chargewise.plans.billing import metered_vs_billed_quantity
+def test_summary_puts_facts_side_by_side(spark, sf_dir):
     m = Model(spark, sf_dir)
-    # Metered CU-hours per meter over usage that reaches a capacity through the workspace snapshot.
-    by_meter = {r.billing_meter_cleaned: r.sum_CU / 3600 for r in summarize(
-        m, "usage", ["sum_CU"], ["billing_meter_cleaned"], where="CapacityName IS NOT NULL").collect()
-        if r.billing_meter_cleaned is not None and r.sum_CU is not None}
-    metered = {}
-    for r in metered_vs_billed_quantity(spark, sf_dir).collect():
-        if r.metered_cu_hours is not None:
-            metered[r.billing_meter_cleaned] = metered.get(r.billing_meter_cleaned, 0.0) + r.metered_cu_hours
-    assert by_meter.keys() == metered.keys()
-    for k, v in metered.items():
-        assert by_meter[k] == pytest.approx(v)
+    rows = summarize_model(spark, sf_dir).collect()
+    assert sum(r.PreTaxCost or 0 for r in rows) == pytest.approx(m.billing.agg(F.sum("PreTaxCost")).first()[0])
+    assert len({(r.region, r.sku, r.billing_meter_cleaned) for r in rows}) == len(rows)
+
+
+def test_all_but_one_of_equal_rows_repeat(spark):
+    rows = [("a", None, 3)] * 5 + [("a", None, 1), ("a", None, 1), ("b", "x", 2), ("c", "x", 9)]
+    df = spark.createDataFrame(rows, "k string, n string, t int")
+    checked = counted_copies(df, ["k", "n"], order=["t"]).withColumn("_reason", F.when(F.col("t") == 9, "late"))
+    out = with_repeats(checked, df.columns).collect()
+    assert sorted((r.k, r.t) for r in out if r._reason is None) == [("a", 1), ("b", 2)]
+    assert sum(r._reason == "repeat" for r in out) == 6 and sum(r._reason == "late" for r in out) == 1
+
+
+def test_changed_override_reaches_the_next_mapping(spark, scratch):
+    # Made-up overrides; each occurs twice.
+    tables = {"meter_pages": [], "meter_overrides": [("Report View", "First CU")] * 2}
+    write_tables(spark, scratch, **tables)
+    assert {r.billing_meter for r in Model(spark, scratch).mapping.collect()} == {"First CU"}
+    write_tables(spark, scratch, **tables | {"meter_overrides": [("Report View", "Second CU")] * 2})
+    spark.catalog.clearCache()
+    assert {r.billing_meter for r in Model(spark, scratch).mapping.collect()} == {"Second CU"}
+    root = f"{scratch}/model"
+    build_mapping(spark, scratch, root)
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/meters").collect()] == [("secondcu", "Second CU")]
+
+
+def test_reload_empties_a_day_without_rows(spark, scratch):
+    day = lambda n: dt.date(2025, 3, n)
+    write_tables(spark, scratch, usage_extract=[usage("i", day(1), "Op", 1.0), usage("i", day(2), "Op", 2.0)], item_extract=[])
+    root = f"{scratch}/store"
+    reload_usage_days(spark, scratch, days=[day(1), day(2)], store_dir=root)
+    write_tables(spark, scratch, usage_extract=[usage("i", day(2), "Op", 3.0)], item_extract=[])
+    assert reload_usage_days(spark, scratch, days=[day(1)], store_dir=root).collect() == []
+    assert [(r.Date, r.sum_CU) for r in spark.read.parquet(f"{root}/usage_fact").collect()] == [(day(2), 2.0)]
