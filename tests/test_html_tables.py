@@ -58,4 +58,4 @@ def test_conflicting_overrides_fail_the_mapping(spark, scratch):
         meter_overrides=[("Stream Ingest", "Stream CU"), ("Stream-Ingest", "Lake CU"), (None, "BI Usage CU"),
                          (None, "BI Usage CU")])
     with pytest.raises(ValueError, match="streamingest"):
-        build_mapping(spark, tables, mapping_path=scratch + "/mapping")
+        build_mapping(spark, tables, store_dir=scratch + "/model")
