@@ -14,14 +14,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """The rows as a table in a new folder of the shared folder, read back.
 
     Later steps then start from files that every executor sees, so a lost
-    executor repeats only the step it was in.  The folder is marked for removal
-    when the session's JVM ends.
+    executor repeats only the step it was in.  The folder goes when the
+    session's JVM ends.
     """
     spark = df.sparkSession
-    path = new_store(spark, label)
+    path = f"{new_store(spark, label)}/rows"
     df.write.parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
