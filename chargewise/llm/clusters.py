@@ -41,6 +41,8 @@ def _edges_within(rows: DataFrame, kind, threshold) -> DataFrame:
         src, dst = [], []
         for run in key_runs(batches, ["task_key", "part"]):
             if run.num_rows > 1:
+                # Clusters are named by their smallest member, so that many keys give the same few edges.
+                run = run.sort_by("node")
                 names = run.column("node").to_pylist()
                 label = _clusters(kind(run, threshold), len(names))
                 for i in np.flatnonzero(label != np.arange(len(names))):
@@ -94,4 +96,4 @@ def linked_nodes(rows: DataFrame, kind, threshold, block: int) -> DataFrame:
              .withColumn("many", F.explode(F.sequence(F.lit(0), parts - 1))))
     again = every.unionByName(alone).withColumn("part", F.col("few") * parts + F.col("many")).dropDuplicates(
         ["task_key", "part", "node"])
-    return clusters(edges.union(_edges_within(again, kind, threshold)).distinct())
+    return clusters(edges.union(saved(_edges_within(again, kind, threshold), "links")).distinct())

@@ -105,34 +105,32 @@ class _Bitmaps:
     """Sets known by size and parity bitmap: which of them might be similar enough."""
 
     def __init__(self, rows: pa.Table, percent: int):
-        self.percent = percent
-        self.n = rows.column("n_shingles").to_numpy()
-        maps = [np.frombuffer(b, np.uint64) for b in rows.column("bits").to_pylist()]
-        # Similar sets differ little in size, so halving to the smallest common width costs little.
-        self.width = min(len(m) for m in maps)
-        self.maps = np.stack([_fold(m, self.width) for m in maps])
+        self._hold(rows.column("n_shingles").to_numpy(), [np.frombuffer(b, np.uint64) for b in rows.column("bits").to_pylist()], percent)
+
+    def _hold(self, sizes: np.ndarray, maps: list[np.ndarray], percent: int) -> None:
+        self.percent, self.n = percent, sizes
+        # Similar sets differ little in size, so folding to the smallest width costs little.
+        width = min(len(m) for m in maps)
+        self.maps = np.stack([_fold(m, width) for m in maps])
 
     def linked(self, i: int, others: np.ndarray) -> np.ndarray:
         differ = np.bitwise_count(self.maps[others] ^ self.maps[i]).sum(axis=1, dtype=np.int64)
         both = self.n[others] + self.n[i]
-        common = (both - differ) // 2
-        return 100 * np.minimum(common, np.minimum(self.n[others], self.n[i])) >= self.percent * (
-            both - np.minimum(common, np.minimum(self.n[others], self.n[i])))
+        common = np.minimum((both - differ) // 2, np.minimum(self.n[others], self.n[i]))
+        return 100 * common >= self.percent * (both - common)
 
 
-class _Sets:
-    """Sets themselves: which of them are similar enough."""
+class _Sets(_Bitmaps):
+    """Sets themselves: which of them are similar enough.  Bitmaps rule out most pairs first."""
 
     def __init__(self, rows: pa.Table, percent: int):
-        self.percent = percent
         self.sets = [np.frombuffer(b, np.uint64) for b in rows.column("shingles").to_pylist()]
-        self.n = np.array([len(s) for s in self.sets])
+        self._hold(np.array([len(s) for s in self.sets]), [parity_bits(s) for s in self.sets], percent)
 
     def linked(self, i: int, others: np.ndarray) -> np.ndarray:
         mine = self.sets[i]
-        out = np.zeros(len(others), bool)
-        near = (100 * np.minimum(self.n[others], len(mine)) >= self.percent * np.maximum(self.n[others], len(mine)))
-        for k in np.flatnonzero(near):
+        out = super().linked(i, others)
+        for k in np.flatnonzero(out):
             other = self.sets[others[k]]
             at = np.searchsorted(mine, other)
             common = int((mine[np.minimum(at, len(mine) - 1)] == other).sum())
@@ -177,12 +175,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block:
     # Each shingle that several groups list brings them together; of shingles with the same groups, one is enough.
     lists, same = Window.partitionBy("shingle"), Window.partitionBy("members", "list")
     shared = (full.groupBy("group_key").agg(F.first("prefix").alias("prefix"))
-              .select("group_key", F.explode("prefix").alias("shingle"))
-              .withColumns({"members": F.count("*").over(lists), "list": F.bit_xor(F.xxhash64("group_key")).over(lists)})
+              .select(F.xxhash64("group_key").alias("group"), F.explode("prefix").alias("shingle"))
+              .withColumns({"members": F.count("*").over(lists), "list": F.bit_xor("group").over(lists)})
               .filter("members > 1").withColumn("first", F.min("shingle").over(same)).filter("shingle = first")
-              .select(F.col("shingle").alias("task_key"), "group_key"))
-    own = sets.select(F.xxhash64("group_key").alias("task_key"), "set_key", "n_shingles", "bits")
-    candidates = saved(shared.join(sets, "group_key").select(own.columns).unionByName(own), "shingle-candidates")
+              .select(F.col("shingle").alias("task_key"), "group"))
+    sets = sets.withColumn("group", F.xxhash64("group_key"))
+    own = sets.select(F.col("group").alias("task_key"), "set_key", "n_shingles", "bits")
+    candidates = saved(shared.join(sets, "group").select(own.columns).unionByName(own), "shingle-candidates")
     families = linked_nodes(candidates.withColumnRenamed("set_key", "node"), _Bitmaps, percent, block)
 
     wanted = families.withColumnRenamed("node", "set_key").join(sets, "set_key").select(
