@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -76,6 +76,10 @@ def linked_nodes(rows: DataFrame, kind, threshold, block: int) -> DataFrame:
     edges = saved(_edges_within(dealt, kind, threshold), "links").distinct()
 
     def clusters(links: DataFrame) -> DataFrame:
+        # A node found under many keys has many roots: it keeps the smallest, and the others are tied to that one.
+        tied = links.withColumn("least", F.min("dst").over(Window.partitionBy("src")))
+        links = saved(tied.select("src", "least").union(tied.filter("dst <> least").select("dst", "least")).distinct()
+                      .toDF("src", "dst"), "tied-links")
         nodes = links.select(F.col("src").alias("key")).union(links.select("dst")).distinct()
         return connected_components(nodes, links, spark).select(F.col("key").alias("node"), "cluster")
 
