@@ -1,8 +1,9 @@
 """Passages of several lines that the corpus repeats, removed but for their first occurrence.
 
 A text is cut into chunks of lines where a rolling hash over the last two
-lines says so.  The cuts move with the lines, so a passage yields the same
-chunks wherever it stands.  Chunks are counted by hash; those found more than
+lines is smaller than the hashes next to it.  Two cuts are never neighbours, so a
+chunk has two lines at least and three on average.  The cuts move with the
+lines, so a passage yields the same chunks wherever it stands.  Chunks are counted by hash; those found more than
 once are compared byte by byte with the first one before they go.  Everything runs
 in DataFrame expressions.
 """
@@ -12,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A cut follows one line in so many, on average.
-CHUNK_LINES = 2
-
-
 def line_chunks(text: Column) -> Column:
     """The text as an array of chunks, each an array of lines; joined again they are the text."""
     lines = F.split(text, "\n", -1)
@@ -24,7 +21,8 @@ def line_chunks(text: Column) -> Column:
         lines, hashes = hashed["lines"], hashed["hashes"]
         last = F.size(lines) - 1
         rolling = lambda i: F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i))
-        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | ((i > 0) & (F.pmod(rolling(i), F.lit(CHUNK_LINES)) == 0)))
+        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (
+            (i > 0) & (i < last - 1) & (rolling(i) < rolling(i - 1)) & (rolling(i) < rolling(i + 1))))
         return F.flatten(F.transform(F.array(ends), lambda e: F.transform(
             e, lambda end, k: F.slice(lines, F.when(k == 0, 1).otherwise(F.get(e, k - 1) + 2),
                                       end - F.when(k == 0, -1).otherwise(F.get(e, k - 1))))))
