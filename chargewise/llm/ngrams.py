@@ -66,10 +66,10 @@ def slot_totals(rows: DataFrame, measure, names: Sequence[str]) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS, dtype=np.int32)), *map(pa.array, total)], ["slot", *names])
 
     sums = (rows.mapInArrow(add, "slot int, " + ", ".join(f"{n} double" for n in names))
-            .groupBy("slot").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
+            .groupBy("slot").agg(*[F.sum(n).alias(n) for n in names]).toArrow())
     out = np.zeros((count, SLOTS))
     if len(sums):
-        out[:, sums["slot"].to_numpy()] = sums[list(names)].to_numpy().T
+        out[:, sums["slot"].to_numpy()] = [sums[n].to_numpy() for n in names]
     return out
 
 
@@ -102,7 +102,7 @@ class SparseRows:
                                                  ["label", "slots", "counts"])
 
         found = rows.select("text", F.col(label).alias("label")).mapInArrow(
-            count, f"label {label_type}, slots binary, counts binary").toPandas()
+            count, f"label {label_type}, slots binary, counts binary").toArrow().to_pandas()
         # In an order of their own, so that a run doesn't depend on how tasks end.
         found = found.iloc[np.argsort([hashlib.blake2b(a + b, digest_size=8).digest() for a, b in zip(found["slots"], found["counts"])])]
         self.labels = found["label"].to_numpy()

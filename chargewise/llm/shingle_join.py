@@ -56,7 +56,7 @@ def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
             part = slots[lo:lo + (1 << 16)]
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(total[part])], ["slot", "n"])
 
-    rows = texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(COUNT_SLOTS, np.uint64)
     out[rows["slot"].to_numpy()] = rows["n"].to_numpy()
     return out
