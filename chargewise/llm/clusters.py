@@ -66,8 +66,9 @@ def linked_nodes(rows: DataFrame, kind, threshold, block: int) -> DataFrame:
     largest cluster then meet all its other members, in parts again.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy("task_key").agg(F.count("*").alias("members"))
-    rows = rows.join(sizes.filter("members > 1"), "task_key")
+    # Only large keys need their size, and they are few: the rows themselves are shuffled once, to be compared.
+    large = saved(rows.groupBy("task_key").agg(F.count("*").alias("members")).filter(F.col("members") > block), "large-keys")
+    rows = rows.join(large, "task_key", "left").withColumn("members", F.coalesce("members", F.lit(1)))
     parts = F.ceil(F.col("members") / F.lit(block)).cast("int")
     shuffled = F.xxhash64("node", F.lit(1))
     common = (parts > 1) & (F.pmod(shuffled, F.col("members")) < block // 8)
@@ -84,7 +85,6 @@ def linked_nodes(rows: DataFrame, kind, threshold, block: int) -> DataFrame:
         return connected_components(nodes, links, spark).select(F.col("key").alias("node"), "cluster")
 
     found = clusters(edges)
-    large = sizes.filter(F.col("members") > block)
     if large.isEmpty():
         return found
     rest = rows.filter(F.col("members") > block).join(found, "node", "left").withColumn(

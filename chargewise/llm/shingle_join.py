@@ -108,16 +108,32 @@ class _Bitmaps:
         self._hold(rows.column("n_shingles").to_numpy(), [np.frombuffer(b, np.uint64) for b in rows.column("bits").to_pylist()], percent)
 
     def _hold(self, sizes: np.ndarray, maps: list[np.ndarray], percent: int) -> None:
-        self.percent, self.n = percent, sizes
-        # Similar sets differ little in size, so folding to the smallest width costs little.
-        width = min(len(m) for m in maps)
-        self.maps = np.stack([_fold(m, width) for m in maps])
+        self.percent, self.n, self.maps = percent, sizes, maps
+        self.width = np.array([len(m) for m in maps])
+        self.folded: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def _at_width(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each member's row, and the bitmaps of the members that are at least so wide, folded to that width."""
+        if words not in self.folded:
+            wide = np.flatnonzero(self.width >= words)
+            row = np.full(len(self.maps), -1)
+            row[wide] = np.arange(len(wide))
+            self.folded[words] = row, np.stack([_fold(self.maps[k], words) for k in wide])
+        return self.folded[words]
 
     def linked(self, i: int, others: np.ndarray) -> np.ndarray:
-        differ = np.bitwise_count(self.maps[others] ^ self.maps[i]).sum(axis=1, dtype=np.int64)
-        both = self.n[others] + self.n[i]
-        common = np.minimum((both - differ) // 2, np.minimum(self.n[others], self.n[i]))
-        return 100 * common >= self.percent * (both - common)
+        mine, theirs = self.n[i], self.n[others]
+        out = 100 * np.minimum(theirs, mine) >= self.percent * np.maximum(theirs, mine)
+        # Two bitmaps are compared at the narrower one's width: at less, long texts would look alike.
+        width = np.minimum(self.width[others], self.width[i])
+        for words in np.unique(width[out]):
+            row, maps = self._at_width(int(words))
+            at = np.flatnonzero(out & (width == words))
+            differ = np.bitwise_count(maps[row[others[at]]] ^ maps[row[i]]).sum(axis=1, dtype=np.int64)
+            both = theirs[at] + mine
+            common = np.minimum((both - differ) // 2, np.minimum(theirs[at], mine))
+            out[at] = 100 * common >= self.percent * (both - common)
+        return out
 
 
 class _Sets(_Bitmaps):
@@ -180,7 +196,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block:
               .filter("members > 1").withColumn("first", F.min("shingle").over(same)).filter("shingle = first")
               .select(F.col("shingle").alias("task_key"), "group"))
     sets = sets.withColumn("group", F.xxhash64("group_key"))
-    own = sets.select(F.col("group").alias("task_key"), "set_key", "n_shingles", "bits")
+    own = (sets.withColumn("alike", F.count("*").over(Window.partitionBy("group"))).filter("alike > 1")
+           .select(F.col("group").alias("task_key"), "set_key", "n_shingles", "bits"))
     candidates = saved(shared.join(sets, "group").select(own.columns).unionByName(own), "shingle-candidates")
     families = linked_nodes(candidates.withColumnRenamed("set_key", "node"), _Bitmaps, percent, block)
 

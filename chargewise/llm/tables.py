@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from chargewise.sources.store import new_store
 
+# Spark then deletes a query's shuffle files when the query ends; a written table needs them no more.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """The rows as a table in a new folder of the shared folder, read back.
@@ -19,7 +22,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{new_store(spark, label)}/rows"
-    df.write.parquet(path)
+    kept = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, kept)
     return spark.read.schema(df.schema).parquet(path)
 
 
