@@ -122,4 +122,4 @@ def training_order(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: docs' own columns, a row for each reading, sorted by training position."""
     plan = mixed(docs, **options)
     columns = [c for c in docs.columns if not c.startswith("_")]
-    return plan.withColumn("_position", F.explode("_positions")).orderBy("_position").select(*columns)
+    return plan.withColumn("_position", F.explode("_positions")).orderBy("_position", F.xxhash64("doc_id")).select(*columns)

@@ -54,7 +54,7 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.select(
         "doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
         (F.size("_positions") * F.col("_size")).alias("taken"), F.get("_positions", F.lit(0)).alias("position"),
-    ).orderBy(F.col("position").asc_nulls_last())
+    ).orderBy(F.col("position").asc_nulls_last(), F.xxhash64("doc_id"))
 
 
 def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
