@@ -81,6 +81,11 @@ def linked_nodes(rows: DataFrame, kind, threshold, block: int) -> DataFrame:
         tied = links.withColumn("least", F.min("dst").over(Window.partitionBy("src")))
         links = saved(tied.select("src", "least").union(tied.filter("dst <> least").select("dst", "least")).distinct()
                       .toDF("src", "dst"), "tied-links")
+        # Where every node hangs on one root, and no root on another, the links name the clusters already.
+        loose = links.groupBy("src").count().filter("count > 1").select("src").union(
+            links.select("src").join(links.select(F.col("dst").alias("src")), "src", "left_semi"))
+        if loose.isEmpty():
+            return links.toDF("node", "cluster").union(links.select("dst", "dst").distinct())
         nodes = links.select(F.col("src").alias("key")).union(links.select("dst")).distinct()
         return connected_components(nodes, links, spark).select(F.col("key").alias("node"), "cluster")
 
