@@ -15,6 +15,8 @@ from chargewise.llm.text_arrays import LOWER, text_blocks
 SLOTS = 1 << 15
 # Texts counted at once; bounds the memory that short texts take.
 _TEXTS = 128
+# Groups of ids from which a sample takes equal shares.
+SAMPLE_GROUPS = 16
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 
@@ -132,7 +134,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fixed_sample(rows: DataFrame, by: str, most: int) -> DataFrame:
-    """doc_id and `by` of up to `most` rows for each value of `by`, in a fixed random order."""
+    """doc_id and `by` of up to `most` rows for each value of `by`: an equal share of each group of ids, by hash.
+
+    Shares are small enough for Spark to apply the limit before the shuffle too, so
+    a common value doesn't bring all its rows to one task.
+    """
+    groups = min(SAMPLE_GROUPS, most)
     rows = rows.filter(F.col("doc_id").isNotNull() & F.col(by).isNotNull()).select("doc_id", by)
-    first = Window.partitionBy(by).orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id")
-    return rows.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= most).drop("_n")
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    first = Window.partitionBy(by, "_group").orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id")
+    return rows.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= most // groups).drop("_n", "_group")
