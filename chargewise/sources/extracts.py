@@ -6,27 +6,24 @@ schema, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from functools import reduce
-
 from chargewise import schemas
+from chargewise.sources.store import located
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Path of a table inside a folder: '<name>.parquet' if present, else '<name>'."""
     base = folder.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    where, files = located(spark, f"{base}/{name}.parquet")
+    return f"{base}/{name}.parquet" if files.exists(where) else f"{base}/{name}"
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one landing table under its declared schema."""
-    return spark.read.schema(schemas.RAW[name]).parquet(table_path(folder, name))
+    return spark.read.schema(schemas.RAW[name]).parquet(table_path(spark, folder, name))
 
 
 class Tables:

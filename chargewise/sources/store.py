@@ -28,11 +28,16 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def located(spark: SparkSession, path: str):
+    """The path as Spark's readers see it, and the file system, local or remote, that holds it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def new_store(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder, owned by this run and removed when the session's JVM ends."""
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder, files = located(spark, path)
     files.mkdirs(folder)
     files.deleteOnExit(folder)
     return path

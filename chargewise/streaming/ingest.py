@@ -15,8 +15,6 @@ folder.  Late rows update their day instead of adding a second row for it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +26,12 @@ from chargewise.sources import store
 from chargewise.sources.extracts import Tables, table_path
 
 
-def source_path(path: str) -> str:
+def source_path(spark: SparkSession, path: str) -> str:
     """A file-stream source for a landing table: its folder, or a glob naming a single file."""
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        stem, ext = os.path.splitext(name)
-        return f"{folder}/{stem}[{ext[:1]}]{ext[1:]}" if ext else f"{folder}/{name}*"
+    where, files = store.located(spark, path)
+    if files.exists(where) and files.getFileStatus(where).isFile():
+        folder, _, name = path.rpartition("/")
+        return f"{folder}/[{name[:1]}]{name[1:]}"
     return path
 
 
@@ -41,7 +39,7 @@ def file_stream(spark: SparkSession, tables_dir: str, table: str, max_files: int
     reader = spark.readStream.schema(schemas.RAW[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_path(table_path(tables_dir, table)))
+    return reader.parquet(source_path(spark, table_path(spark, tables_dir, table)))
 
 
 def _days(df: DataFrame, col: str) -> list:
