@@ -1,73 +1,73 @@
 """Passages of several lines that the corpus repeats, removed but for their first occurrence.
 
-A text is cut into chunks of lines where a rolling hash over the last two
-lines is smaller than the hashes next to it.  Two cuts are never neighbours, so a
-chunk has two lines at least and three on average.  The cuts move with the
-lines, so a passage yields the same chunks wherever it stands.  Chunks are counted by hash; those found more than
-once are compared byte by byte with the first one before they go.  Everything runs
-in DataFrame expressions.
+Every two neighbouring lines are looked up by hash.  A longer passage is a chain
+of such pairs, so it is found whole, wherever it starts and whatever stands around it.
+Pairs found more than once are compared byte by byte with the first one before
+they go.  Everything runs in DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-def line_chunks(text: Column) -> Column:
-    """The text as an array of chunks, each an array of lines; joined again they are the text."""
-    lines = F.split(text, "\n", -1)
 
-    def chunks(hashed: Column) -> Column:
-        lines, hashes = hashed["lines"], hashed["hashes"]
-        last = F.size(lines) - 1
-        rolling = lambda i: F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i))
-        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (
-            (i > 0) & (i < last - 1) & (rolling(i) < rolling(i - 1)) & (rolling(i) < rolling(i + 1))))
-        return F.flatten(F.transform(F.array(ends), lambda e: F.transform(
-            e, lambda end, k: F.slice(lines, F.when(k == 0, 1).otherwise(F.get(e, k - 1) + 2),
-                                      end - F.when(k == 0, -1).otherwise(F.get(e, k - 1))))))
+def _with(value: Column, f: Callable[[Column], Column]) -> Column:
+    """f(value), with value computed once for each row however often f reads it."""
+    return F.element_at(F.transform(F.array(value), f), 1)
+
+
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
+
 
-    made = F.transform(F.array(F.struct(lines.alias("lines"), F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"))), chunks)
-    return F.element_at(made, 1)
+def line_windows(text: Column, length: int) -> Column:
+    """Each `length` neighbouring lines: number of the first, their hash, and whether one is not blank."""
+    def windows(lines: Column) -> Column:
+        starts = F.when(F.size(lines) >= length, F.sequence(F.lit(0), F.size(lines) - length))
+        return F.transform(starts, lambda i: _with(F.slice(lines, i + 1, length), lambda window: F.struct(
+            i.alias("no"), F.xxhash64(window).alias("h"), F.exists(window, lambda x: F.trim(x) != "").alias("worded"))))
+
+    return _with(_lines(text), windows)
 
 
 def without_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
-    """docs with the repeated chunks taken out of `text`, and `removed_lines`, how many lines went.
+    """docs with the repeated passages taken out of `text`, and `removed_lines`, how many lines went.
 
-    docs needs doc_id and text; other columns stay.  A chunk of at least
-    `least_lines` lines, one of them not blank, stays where it comes first by doc_id,
-    and goes elsewhere, in the same text too.  Rows with equal id and text count as one
-    document and keep the same.  Null and empty texts stay as they are; a text
-    of repeated chunks alone becomes empty.
+    docs needs doc_id and text; other columns stay.  `least_lines` neighbouring lines,
+    one of them not blank, stay where they come first by doc_id, and go elsewhere, in the
+    same text too unless they overlap the first ones.  So every line stays at its first
+    place in the corpus, and a line repeated between other neighbours stays everywhere.
+    Rows with equal id and text count as one document and keep the same.  Null and
+    empty texts stay as they are; a text of repeated passages alone becomes empty.
     """
-    key = {"_k1": F.xxhash64("doc_id", "text"), "_k2": F.xxhash64(F.lit(1), "text", "doc_id")}
-    kept = [c for c in docs.columns if c not in ("_k1", "_k2", "_marks", "_gone", "_chunks", "removed_lines")]
-    keyed = docs.select(*kept).withColumns(key)
-
-    def numbered(rows: DataFrame, *columns: str) -> DataFrame:
-        out = rows.select(*columns, F.posexplode(line_chunks(F.col("text"))).alias("no", "lines"))
-        return out.filter((F.size("lines") >= least_lines) & F.exists("lines", lambda x: F.trim(x) != ""))
-
-    places = numbered(keyed, "_k1", "_k2", "doc_id").select(
-        F.xxhash64("lines").alias("h1"), F.xxhash64(F.lit(1), "lines").alias("h2"), F.struct("doc_id", "_k1", "_k2", "no").alias("place"))
-    repeated = places.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first <> last")
-    marks = places.join(repeated.drop("last"), ["h1", "h2"]).select(
-        F.col("place._k1").alias("_k1"), F.col("place._k2").alias("_k2"),
-        F.struct(F.col("place.no").alias("no"), "h1", "h2", (F.col("place") == F.col("first")).alias("first")).alias("mark")).distinct()
-    marks = marks.groupBy("_k1", "_k2").agg(F.collect_list("mark").alias("_marks"))
-
-    # Only here do texts travel, once: marked texts give the first copies and those to compare, and lose what is equal.
-    marked = keyed.join(marks, ["_k1", "_k2"], "left")
-    texts = marked.filter("_marks is not null").withColumn("_chunks", line_chunks(F.col("text"))).select(
-        "_k1", "_k2", "_chunks", F.explode("_marks").alias("m")).select(
-        "_k1", "_k2", "m.*", F.array_join(F.get("_chunks", F.col("m.no")), "\n").alias("chunk"))
-    firsts = texts.filter("first").select("h1", "h2", F.col("chunk").alias("original")).dropDuplicates(["h1", "h2"])
-    gone = texts.filter("not first").join(firsts, ["h1", "h2"]).filter("chunk = original").groupBy("_k1", "_k2").agg(
-        F.collect_set("no").alias("_gone"))
-    out = marked.drop("_marks").join(gone, ["_k1", "_k2"], "left")
-    split = F.when(F.col("_gone").isNotNull(), line_chunks(F.col("text")))
-    rest = F.filter(F.col("_chunks"), lambda _, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(rest), "\n"))
-    lost = F.when(F.col("_gone").isNull(), 0).otherwise(F.size(F.flatten("_chunks")) - F.size(F.flatten(rest)))
-    return out.withColumn("_chunks", split).select(
+    kept = [c for c in docs.columns if c not in ("_key", "_marks", "_gone", "removed_lines")]
+    keyed = docs.select(*kept, F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("_key"))
+
+    places = keyed.select("_key", F.inline(line_windows(F.col("text"), least_lines))).filter("worded").select(
+        "h", F.struct("_key.doc_id", "_key.hash", "no").alias("place"))
+    repeated = places.groupBy("h").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    ahead = F.col("place.no") - F.col("first.no")
+    overlaps = (F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place.hash") == F.col("first.hash"))
+                & (ahead > 0) & (ahead < least_lines))
+    marks = places.join(repeated, "h").filter(~overlaps).groupBy(F.struct("place.doc_id", "place.hash").alias("_key")).agg(
+        F.collect_set(F.struct("place.no", "h", (F.col("place") == F.col("first")).alias("first"))).alias("_marks"))
+
+    # Only here do texts travel, once: marked texts give the first passages and those to compare, and lose what is equal.
+    marked = keyed.join(marks, "_key", "left")
+    passages = _with(F.struct(_lines(F.col("text")).alias("lines"), "_marks"), lambda doc: F.transform(
+        doc["_marks"], lambda m: F.struct(m["no"].alias("no"), m["h"].alias("h"), m["first"].alias("first"), F.array_join(
+            F.slice(doc["lines"], m["no"] + 1, least_lines), "\n").alias("passage"))))
+    texts = marked.filter("_marks is not null").select("_key", F.inline(passages))
+    firsts = texts.filter("first").select("h", F.col("passage").alias("original")).dropDuplicates(["h"])
+    gone = texts.filter("not first").join(firsts, "h").filter("passage = original").select(
+        "_key", F.explode(F.sequence("no", F.col("no") + (least_lines - 1))).alias("line")).groupBy("_key").agg(
+        F.collect_set("line").alias("_gone"))
+    rest = _with(F.struct(_lines(F.col("text")).alias("lines"), "_gone"), lambda doc: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(doc["lines"]) - 1), doc["_gone"]), lambda i: F.get(doc["lines"], i)), "\n"))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
+    lost = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))
+    return marked.drop("_marks").join(gone, "_key", "left").select(
         *[text.alias("text") if c == "text" else F.col(c) for c in kept], lost.cast("long").alias("removed_lines"))

@@ -85,6 +85,20 @@ def test_repeated_chunks_go_but_for_the_first(spark):
         assert lines[0] == f"start {i}" and lines[-1] == f"end {i}"
 
 
+def test_short_repeated_passages_go_whole(spark):
+    own = lambda i, part: "\n".join(f"{part} {j} of text {i}" for j in range(3))
+    passages = {n: "\n".join(f"line {j} of the {n}-line passage" for j in range(n)) for n in range(1, 9)}
+    rows = [(10 * n + i, f"{own((n, i), 'start')}\n{p}\n{own((n, i), 'end')}", "s", "x") for n, p in passages.items() for i in range(3)]
+    rows += [(100, "la\nla\nla\nla\nla", "s", "x"), (101, "la\nla\nnew", "s", "x"), (102, "new\nla", "s", "x")]
+    got = {(r.doc_id, r.removed_lines): r.text for r in without_repeated_chunks(spark.createDataFrame(rows, DOCS)).collect()}
+    for n, p in passages.items():
+        assert got[10 * n, 0] == rows[3 * (n - 1)][1]
+        for i in (1, 2):
+            between = f"{p}\n" if n == 1 else ""
+            assert got[10 * n + i, n if n > 1 else 0] == f"{own((n, i), 'start')}\n{between}{own((n, i), 'end')}"
+    assert got[100, 3] == "la\nla" and got[101, 2] == "new" and got[102, 0] == "new\nla"
+
+
 def test_rule_metrics(spark):
     texts = ["a b c d e x a b c d e\nsame # line\nsame # line\n \n ", "é ü", None, "", "one two three four five six seven eight nine ten " * 2]
     rows = [(i, t, "s", None) for i, t in enumerate(texts)]
