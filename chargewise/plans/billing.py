@@ -13,6 +13,9 @@ from chargewise.plans.model import Model
 from chargewise.sources import store
 from chargewise.sources.responses import billing_response_rows as parse_responses
 
+# Copies of one row that are made from one array.
+COPIES_AT_ONCE = 10_000
+
 
 def daily_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The complete billing fact of capacity resources; each subscription-day's latest pull wins."""
@@ -61,21 +64,33 @@ def counted_copies(rows: DataFrame, group: list[str], order: list[str] | None =
     """Distinct rows with `_copies`, how often each occurs, and `_first`, whether one of them leads its group.
 
     A group holds the rows equal in `group` (NULLs equal); its first distinct row by
-    `order` leads.  The rows are dealt by `group` once, for both steps.
+    `order` leads.  Tasks count their own copies before the shuffle, and leaders
+    are found by an aggregate and joined back, so no task holds a whole group.
     """
-    distinct = rows.repartition(*group).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     if set(group) == set(rows.columns):
         return distinct.withColumn("_first", F.lit(True))
-    lead = Window.partitionBy(*group).orderBy(*(order or []))
-    return distinct.withColumn("_first", F.row_number().over(lead) == 1)
+    ranked = [*(order or []), *[c for c in rows.columns if c not in (order or [])]]
+    keyed = distinct.withColumns({"_group": F.struct(*group), "_rank": F.struct(*ranked)})
+    leaders = keyed.groupBy("_group").agg(F.min("_rank").alias("_leader"))
+    return keyed.join(leaders, "_group").select(
+        *distinct.columns, F.col("_rank").eqNullSafe(F.col("_leader")).alias("_first"))
 
 
 def with_repeats(checked: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows with their `_reason`, each as often as it occurs; all but a group's first otherwise passing row repeat it."""
-    kept = F.when(F.col("_reason").isNull() & F.col("_first"), 1).otherwise(0)
+    """Rows with their `_reason`, each as often as it occurs; all but a group's first otherwise passing row repeat it.
+
+    Copies are made in blocks that are dealt over all tasks first.  The number of
+    tasks is given, since Spark would merge tasks by the few bytes that blocks have before.
+    """
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE).cast("long")))
+    tasks = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = checked.withColumn("_start", start).repartition(tasks, *cols, "_start")
+    copies = F.least(F.lit(COPIES_AT_ONCE), F.col("_copies") - F.col("_start"))
+    kept = F.when(F.col("_reason").isNull() & F.col("_first") & (F.col("_start") == 0), 1).otherwise(0)
     reasons = F.concat(F.array_repeat(F.lit(None).cast("string"), kept),
-                       F.array_repeat(F.coalesce("_reason", F.lit("repeat")), (F.col("_copies") - kept).cast("int")))
-    return checked.select(*cols, F.explode(reasons).alias("_reason"))
+                       F.array_repeat(F.coalesce("_reason", F.lit("repeat")), (copies - kept).cast("int")))
+    return blocks.select(*cols, F.explode(reasons).alias("_reason"))
 
 
 def billing_line_checks(lines: DataFrame, capacity_extract: DataFrame) -> DataFrame:

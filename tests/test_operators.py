@@ -81,6 +81,16 @@ def test_all_but_one_of_equal_rows_repeat(spark):
     assert sum(r._reason == "repeat" for r in out) == 6 and sum(r._reason == "late" for r in out) == 1
 
 
+def test_many_copies_are_spread_over_tasks(spark):
+    df = spark.range(45_000).selectExpr("'a' AS k", "CAST(NULL AS string) AS n", "CAST(id % 2 AS int) AS t")
+    counted = counted_copies(df, ["k", "n"], order=["t"])
+    assert "RepartitionByExpression" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    out = with_repeats(counted.withColumn("_reason", F.lit(None).cast("string")), df.columns)
+    assert {(r.t, r._reason): r["count"] for r in out.groupBy("t", "_reason").count().collect()} == {
+        (0, None): 1, (0, "repeat"): 22_499, (1, "repeat"): 22_500}
+    assert out.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_changed_override_reaches_the_next_mapping(spark, scratch):
     # Made-up overrides; each occurs twice.
     tables = {"meter_pages": [], "meter_overrides": [("Report View", "First CU")] * 2}
