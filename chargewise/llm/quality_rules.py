@@ -67,22 +67,15 @@ def text_metrics(texts: pa.Array) -> Iterator[np.ndarray]:
 def likeness(docs: DataFrame, trusted: DataFrame, prior: float = 1e5) -> np.ndarray:
     """Each slot's log ratio of its probability in trusted text to that in all of docs.
 
-    trusted holds doc_ids and must be small enough to broadcast.  Slots rare in
-    the trusted text lean towards a ratio of one, by `prior` n-grams.
+    trusted holds doc_ids, any number of them.  Slots rare in the trusted text lean
+    towards a ratio of one, by `prior` n-grams.
     """
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))), "doc_id", "left").select(
-        "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-
     def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        good = batch.column("trusted").to_numpy(zero_copy_only=False)
-        lo = 0
         for counts in ngram_counts(batch.column("text"), SIZES, fold_case=False):
-            own = good[lo:lo + len(counts)]
-            lo += len(counts)
-            yield np.stack([counts.sum(axis=0), counts[own].sum(axis=0)])
+            yield counts.sum(axis=0, keepdims=True)
 
-    raw, good = slot_totals(marked, count, ["raw", "good"])
+    chosen = docs.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id", "left_semi")
+    raw, good = (slot_totals(rows.select("text"), count, ["n"])[0] for rows in (docs, chosen))
     share = (raw + 1) / (raw + 1).sum()
     return np.log((good + prior * share) / (good.sum() + prior) / share).astype(np.float32)
 
@@ -129,7 +122,6 @@ def good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2)
     return docs.mapInArrow(keep, docs.schema)
 
 
-def trusted_sample(labels: DataFrame, most: int = 10_000) -> DataFrame:
-    """Up to `most` documents labelled good and not toxic, in a fixed random order."""
-    return (labels.filter("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The ids of all documents labelled good and not toxic."""
+    return labels.filter("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id")

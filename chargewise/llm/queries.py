@@ -17,7 +17,7 @@ from chargewise.llm.line_chunks import without_repeated_chunks
 from chargewise.llm.mixing import mixed
 from chargewise.llm.neighbour_quality import fit_neighbours, predict_quality
 from chargewise.llm.packing import packed_sequences
-from chargewise.llm.quality_rules import rated, trusted_sample
+from chargewise.llm.quality_rules import rated, trusted_documents
 from chargewise.llm.secrets import find_secrets
 from chargewise.llm.shingle_join import similar_documents
 
@@ -69,7 +69,7 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality metrics of every document and whether it reads like documents labelled good."""
-    return rated(_table(spark, tables_dir, "documents"), trusted_sample(_table(spark, tables_dir, "labels")))
+    return rated(_table(spark, tables_dir, "documents"), trusted_documents(_table(spark, tables_dir, "labels")))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

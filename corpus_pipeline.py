@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from chargewise.llm.line_chunks import without_repeated_chunks
 from chargewise.llm.mixing import training_order
 from chargewise.llm.packing import packed_sequences
-from chargewise.llm.quality_rules import good_documents, trusted_sample
+from chargewise.llm.quality_rules import good_documents, trusted_documents
 from chargewise.llm.shingle_join import similar_documents
 from chargewise.llm.tables import saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return good_documents(docs, trusted_sample(spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return good_documents(docs, trusted_documents(spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

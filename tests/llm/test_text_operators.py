@@ -14,7 +14,7 @@ from chargewise.llm.lattice import linked_vectors
 from chargewise.llm.line_chunks import without_repeated_chunks
 from chargewise.llm.mixing import mixed, training_order
 from chargewise.llm.packing import packed_sequences
-from chargewise.llm.quality_rules import rated
+from chargewise.llm.quality_rules import likeness, rated, trusted_documents
 from chargewise.llm.secrets import find_secrets
 
 DOCS = "doc_id long, text string, source string, row string"
@@ -99,6 +99,13 @@ def test_short_repeated_passages_go_whole(spark):
     assert got[100, 3] == "la\nla" and got[101, 2] == "new" and got[102, 0] == "new\nla"
 
 
+def test_all_trusted_labels_count(spark):
+    labels = spark.range(10_100).selectExpr("id AS doc_id", "1 AS quality", "CAST(NULL AS int) AS toxic")
+    assert trusted_documents(labels).count() == 10_100
+    docs = spark.range(20_200).selectExpr("id AS doc_id", "if(id < 10100, 'some words', 'XYZ') AS text")
+    assert (likeness(docs, trusted_documents(labels), prior=1.0) > 0).sum() == 9 + 8  # pairs and triples of characters
+
+
 def test_rule_metrics(spark):
     texts = ["a b c d e x a b c d e\nsame # line\nsame # line\n \n ", "é ü", None, "", "one two three four five six seven eight nine ten " * 2]
     rows = [(i, t, "s", None) for i, t in enumerate(texts)]
