@@ -35,9 +35,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate component: the one with the smallest id.  Rows without an id go."""
-    firsts = similar_documents(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate component: the one with the smallest id; one without an id only if none has any.
+
+    Rows are linked by a number of their own, so missing and repeated ids do no harm.
+    The numbers are written first, as they could differ when rows are read again.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    firsts = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return rows.join(firsts.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from chargewise.llm.shingle_join import similar_documents
+from corpus_pipeline import drop_near_duplicates
 
 
 def brute_force(rows, size, percent):
@@ -63,3 +64,12 @@ def test_empty_table_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (None, "zz"), (7, "a b c d e f")], "doc_id long, text string")
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
     assert got == {(None, 2, 7), (None, 1, None), (7, 2, 7)}
+
+
+def test_one_row_of_each_component_stays(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (7, text("c")), (7, text("c")), (7, text("d")),
+            (None, text("e")), (9, text("e") + " more"), (8, text("e"))]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(None, text("a")), (None, text("b")), (7, text("c")), (7, text("d")), (8, text("e"))], key=str)
