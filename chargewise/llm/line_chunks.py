@@ -44,7 +44,7 @@ def without_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
     empty texts stay as they are; a text of repeated passages alone becomes empty.
     """
     kept = [c for c in docs.columns if c not in ("_key", "_marks", "_gone", "removed_lines")]
-    keyed = docs.select(*kept, F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("_key"))
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("_key"), *kept)
 
     places = keyed.select("_key", F.inline(line_windows(F.col("text"), least_lines))).filter("worded").select(
         "h", F.struct("_key.doc_id", "_key.hash", "no").alias("place"))
@@ -70,4 +70,4 @@ def without_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
     lost = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))
     return marked.drop("_marks").join(gone, "_key", "left").select(
-        *[text.alias("text") if c == "text" else F.col(c) for c in kept], lost.cast("long").alias("removed_lines"))
+        *[{"text": text, "doc_id": F.col("_key.doc_id")}.get(c, F.col(c)).alias(c) for c in kept], lost.cast("long").alias("removed_lines"))
