@@ -1,4 +1,4 @@
-"""Credentials in texts, told from widely copied examples by how many owners hold them.
+"""Credentials in texts, told from widely copied examples by how many owners and repositories hold them.
 
 Everything runs in DataFrame expressions.  A pattern's matches and the gaps
 between them give each match's place, so texts are read once and only the
@@ -18,7 +18,7 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20, None),
     ("hex", r"[0-9a-f]{24,}", 0, 24, None),
 ]
-# Long random-looking strings; these count only where a single owner has them.
+# Long random-looking strings; these count only where they are live.
 CANDIDATES = [
     ("opaque", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}", 0, 32, r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
 ]
@@ -46,13 +46,16 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["name"], s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 1) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 1,
+                 most_repositories: int = 100) -> DataFrame:
     """Secrets of every text: counts and places, and how many are live-looking or copied.
 
     docs needs doc_id, text, and columns for the owner and the repository of each
     text.  Returns a row per row: doc_id, n_assign, n_access, n_hex, base_sha256
     (digest of the three kinds' places), spans (all places as kind:start:end),
-    n_live (secrets that at most `most_owners` owners hold) and n_copied (the others).
+    n_live (secrets that at most `most_owners` owners hold, in at most `most_repositories`
+    repositories) and n_copied (the others: a second owner is enough, and so is one owner with
+    more repositories than a key in use would be in).
     Places count characters, the end is exclusive, and kinds are listed in the order of
     PATTERNS.  Long random-looking strings join the spans only where they are
     live.  A null or empty text has no secrets; a null owner is an owner like any other.
@@ -71,7 +74,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
              .select("row", "owner", "repository", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "secret"))
     held = spans.select("secret", "owner", "repository").distinct().groupBy("secret", "owner").agg(F.count("*").alias("n"))
     held = held.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
-    judged = spans.join(held, "secret").withColumn("live", F.col("owners") <= most_owners)
+    judged = spans.join(held, "secret").withColumn("live", (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories))
     base = F.col("kind") < len(PATTERNS)
     place = F.struct("start", "kind", "end", F.element_at(names, F.col("kind") + 1).alias("name"))
     by_row = judged.groupBy("row").agg(

@@ -33,6 +33,13 @@ def test_secrets(spark):
     assert find_secrets(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_secret_in_many_texts_of_one_owner_is_copied(spark):
+    # Made-up keys: one stands in 101 texts, the other in 100.
+    rows = [(i, "AKIA" + ("Z9" if i < 101 else "Y8") * 8, "a", "x") for i in range(201)]
+    got = {r.doc_id: (r.n_live, r.n_copied) for r in find_secrets(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {got[i] for i in range(101)} == {(0, 1)} and {got[i] for i in range(101, 201)} == {(1, 0)}
+
+
 def test_packing_is_gapless_and_whole(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
