@@ -20,7 +20,7 @@ SAMPLE_GROUPS = 16
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 
-def _characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Code points and each text's first index among them."""
     leads = (data & 0xC0) != 0x80
     codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
@@ -33,7 +33,7 @@ def _characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def ngram_counts(texts: pa.Array, sizes: Sequence[int], fold_case: bool = True) -> Iterator[np.ndarray]:
     """For runs of texts, how often n-grams of each text fall on each slot: a row a text."""
     for lo, hi, data, offsets in text_blocks(texts, most=_TEXTS):
-        codes, first = _characters(LOWER[data] if fold_case else data, offsets)
+        codes, first = characters(LOWER[data] if fold_case else data, offsets)
         text = np.repeat(np.arange(hi - lo, dtype=np.int64) * SLOTS, np.diff(first))
         total = np.zeros((hi - lo) * SLOTS, np.int64)
         for size in sizes:

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from chargewise.llm.language_id import fit_language_model, predict_languages
 from chargewise.llm.lattice import linked_vectors
 from chargewise.llm.line_chunks import without_repeated_chunks
+from chargewise.llm.merkle import spot_checked_manifest
 from chargewise.llm.mixing import mixed
 from chargewise.llm.neighbour_quality import fit_neighbours, predict_quality
 from chargewise.llm.packing import packed_sequences
 from chargewise.llm.quality_rules import rated, trusted_documents
 from chargewise.llm.secrets import find_secrets
 from chargewise.llm.shingle_join import similar_documents
+from chargewise.llm.toxicity import fit_toxicity, predict_toxicity
+from chargewise.llm.vector_codes import compressed
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +79,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learned from the languages of documents that aren't held out."""
     docs = _table(spark, tables_dir, "documents")
     return predict_languages(docs, fit_language_model(docs))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of documents that aren't held out."""
+    docs = _table(spark, tables_dir, "documents")
+    return predict_toxicity(docs, fit_toxicity(docs, _table(spark, tables_dir, "labels")))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with what the code loses."""
+    return compressed(_table(spark, tables_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof that it belongs to the dataset, checked against the root."""
+    return spot_checked_manifest(_table(spark, tables_dir, "documents"))
