@@ -10,4 +10,5 @@ from chargewise.functions.keys import (
     rewrite_alias,
     unit_rate,
     utc_date,
+    utc_time,
 )

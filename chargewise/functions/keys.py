@@ -66,7 +66,11 @@ def priced_amount(quantity, per: float, rate) -> Column:
     return _col(quantity) / F.lit(float(per)) * _col(rate)
 
 
+def utc_time(c) -> Column:
+    """Wall clock in UTC at an instant, whatever the session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
+
+
 def utc_date(c) -> Column:
     """Calendar day in UTC of an instant, whatever the session time zone."""
-    local = _col(c).cast("timestamp_ntz")
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local))
+    return F.to_date(utc_time(c))

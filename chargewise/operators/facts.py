@@ -34,7 +34,11 @@ def usage_item_days(usage: DataFrame, items: DataFrame) -> DataFrame:
     windows = usage.select(*schemas.USAGE_WINDOW).dropDuplicates()
     per_item = (windows.groupBy("ItemId", F.to_date("Date").alias("Date"), "OperationName")
                 .agg(F.sum("sum_CU").alias("sum_CU"), F.sum("sum_duration").alias("sum_duration")))
-    per_item = _both_null_dropped(per_item, "sum_CU", "sum_duration")
+    return with_item_attributes(_both_null_dropped(per_item, "sum_CU", "sum_duration"), items)
+
+
+def with_item_attributes(per_item: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows of items and operations with the item's attributes and the keys that link them; unknown items have none."""
     attrs = items.select("ItemId", "WorkspaceName", "ItemKind", "ItemName", "capacityId", "WorkspaceId")
     return per_item.join(attrs, "ItemId", "left").withColumns({
         "OperationName_cleaned": normalize_key("OperationName"),
@@ -96,11 +100,11 @@ def latest_pull(lines: DataFrame, key=("SubscriptionId", "day"), ts_col: str = "
     """Only the lines of each key's latest pull.
 
     The latest instant per key is a partial aggregate joined back, which
-    stays balanced when one subscription-day holds most lines.
+    stays balanced when one subscription-day holds most lines.  A NULL in the key is a value.
     """
-    latest = lines.groupBy(*key).agg(F.max(ts_col).alias("_latest"))
-    joined = lines.join(latest, list(key))
-    return joined.filter(F.col(ts_col) == F.col("_latest")).drop("_latest")
+    latest = lines.groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(F.max(ts_col).alias("_latest"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    return lines.join(latest, [*same, F.col(ts_col) == F.col("_latest")], "left_semi")
 
 
 def billing_fact(lines: DataFrame) -> DataFrame:

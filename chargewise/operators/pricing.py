@@ -21,18 +21,18 @@ SECONDS_PER_HOUR = 3600.0
 DAYS_PER_MONTH = 30.0
 
 
-def workspace_capacity_links(workspaces: DataFrame, capacities: DataFrame) -> DataFrame:
-    """CapacityWorkspaceKey -> WorkspaceName, capacityId, CapacityName, region.
+def workspace_capacity_links(workspaces: DataFrame, capacities: DataFrame, keep=()) -> DataFrame:
+    """CapacityWorkspaceKey -> WorkspaceName, capacityId, CapacityName, region, and the workspace's `keep` columns.
 
     Rows equal in the linked columns count once (copies of a snapshot row
     link once, and only those columns are read); a key with several
     workspace names, or a capacity id with several names or regions, links
     to each of them.
     """
-    w = workspaces.select("CapacityWorkspaceKey", "WorkspaceName", "PremiumCapacityId").distinct()
+    w = workspaces.select("CapacityWorkspaceKey", "WorkspaceName", "PremiumCapacityId", *keep).distinct()
     c = capacities.select("capacityId", "CapacityName", "region").distinct()
     return w.join(c, w["PremiumCapacityId"] == c["capacityId"]).select(
-        "CapacityWorkspaceKey", "WorkspaceName", "capacityId", "CapacityName", "region")
+        "CapacityWorkspaceKey", "WorkspaceName", "capacityId", "CapacityName", "region", *keep)
 
 
 def direct_capacity_links(capacities: DataFrame) -> DataFrame:

@@ -70,6 +70,21 @@ def validity_intervals(df: DataFrame, id_col: str, attrs: list[str], ts_col: str
     )
 
 
+def daily_state(df: DataFrame, id_col: str, attrs: list[str], ts_col: str = "extracted_at") -> DataFrame:
+    """id, attrs, first_day and last_day: what held for each id on each UTC day.
+
+    A day's state is the latest row extracted by its end; days before the first
+    extract take the earliest one, and the last row holds on.  An id's ranges don't overlap,
+    so a join on the id with the day between them finds one row.
+    """
+    days = df.groupBy(id_col, utc_date(ts_col).alias("_day")).agg(F.max_by(F.struct(*attrs), ts_col).alias("_state"))
+    w = Window.partitionBy(id_col).orderBy("_day")
+    return days.select(
+        id_col, *[F.col(f"_state.{a}").alias(a) for a in attrs],
+        F.when(F.lag("_day").over(w).isNotNull(), F.col("_day")).otherwise(F.lit("0001-01-01").cast("date")).alias("first_day"),
+        F.coalesce(F.date_sub(F.lead("_day").over(w), 1), F.lit("9999-12-31").cast("date")).alias("last_day"))
+
+
 def consecutive_changes(df: DataFrame, id_col: str, attr: str, ts_col: str = "extracted_at") -> DataFrame:
     """Pairs of consecutive snapshots of one id whose attribute differs (NULL is a value)."""
     w = Window.partitionBy(id_col).orderBy(ts_col)

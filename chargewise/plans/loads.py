@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise import schemas
-from chargewise.functions import parse_day
+from chargewise.functions import parse_day, path_segment
 from chargewise.operators import facts, mapping, snapshots
 from chargewise.sources import store
 from chargewise.sources.calendar import calendar
@@ -29,13 +29,14 @@ from chargewise.sources.responses import LINE_VALUES, billing_response_rows
 METERING_LOOKBACK_DAYS = 30
 BILLING_LOOKBACK_DAYS = 20
 RELOAD_DAYS = 7
+SUBSCRIPTION_SEGMENT = 2
 
 
 class EmptyWindowError(RuntimeError):
     """The billing window [mark + 1, today] holds no day."""
 
 
-def _utc(instant) -> dt.datetime:
+def to_utc(instant) -> dt.datetime:
     if isinstance(instant, str):
         instant = dt.datetime.fromisoformat(instant.replace("Z", "+00:00"))
     if instant.tzinfo is None:
@@ -61,21 +62,20 @@ def latest_landing(spark: SparkSession, tables_dir: str, tables=tuple(ARRIVAL_CO
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    return _utc(u.agg(F.max("t")).first()[0])
+    return to_utc(u.agg(F.max("t")).first()[0])
 
 
-def _run_instant(spark: SparkSession, tables_dir: str, run_at, tables) -> dt.datetime:
-    return _utc(run_at) if run_at is not None else latest_landing(spark, tables_dir, tables)
+def run_instant(spark: SparkSession, tables_dir: str, run_at, tables) -> dt.datetime:
+    return to_utc(run_at) if run_at is not None else latest_landing(spark, tables_dir, tables)
 
 
 def high_water_mark(spark: SparkSession, path: str, day_col: str, today: dt.date, lookback: int) -> dt.date:
-    """Latest stored day, or today - lookback when the table is missing or holds no day."""
-    df = store.read_table(spark, path)
-    latest = None if df is None else df.agg(F.max(day_col)).first()[0]
+    """Latest stored day, or today - lookback when the table is missing or holds no day; no data file is opened."""
+    latest = store.latest_day(spark, path, day_col)
     return latest if latest is not None else today - dt.timedelta(days=lookback)
 
 
-def _day_range(col: str, after: dt.date, through: dt.date):
+def day_range(col: str, after: dt.date, through: dt.date):
     """after < date(col) <= through, written on the raw timestamp so Parquet can skip row groups."""
     lo = dt.datetime.combine(after + dt.timedelta(days=1), dt.time())
     hi = dt.datetime.combine(through + dt.timedelta(days=1), dt.time())
@@ -119,7 +119,7 @@ def refresh_workspaces(spark: SparkSession, raw: Tables, st: Store, run_at: dt.d
 
 def load_capacities(spark: SparkSession, tables_dir: str, run_at=None, store_dir: str | None = None) -> DataFrame:
     """Replace the capacities table with the latest capacity snapshot extracted by R."""
-    run_at = _run_instant(spark, tables_dir, run_at, ("capacity_extract",))
+    run_at = run_instant(spark, tables_dir, run_at, ("capacity_extract",))
     st = Store(spark, store_dir)
     refresh_capacities(spark, Tables(spark, tables_dir), st, run_at)
     return st.read("capacities", schemas.CAPACITIES)
@@ -127,7 +127,7 @@ def load_capacities(spark: SparkSession, tables_dir: str, run_at=None, store_dir
 
 def load_workspaces(spark: SparkSession, tables_dir: str, run_at=None, store_dir: str | None = None) -> DataFrame:
     """Replace the workspaces table with the latest workspace snapshot, keyed by capacity and workspace."""
-    run_at = _run_instant(spark, tables_dir, run_at, ("workspace_extract",))
+    run_at = run_instant(spark, tables_dir, run_at, ("workspace_extract",))
     st = Store(spark, store_dir)
     refresh_workspaces(spark, Tables(spark, tables_dir), st, run_at)
     return st.read("workspaces", schemas.WORKSPACES)
@@ -140,7 +140,7 @@ def append_usage(spark: SparkSession, raw: Tables, st: Store, run_at: dt.datetim
     today = run_at.date()
     mark = high_water_mark(spark, st.path("usage_fact"), "Date", today, METERING_LOOKBACK_DAYS)
     through = today - dt.timedelta(days=1)
-    rows = raw.usage_extract.filter((F.col("landed_at") <= F.lit(run_at)) & _day_range("Date", mark, through))
+    rows = raw.usage_extract.filter((F.col("landed_at") <= F.lit(run_at)) & day_range("Date", mark, through))
     batch = facts.usage_fact(rows, raw.item_extract)
     n = store.append_if_nonempty(spark, batch, st.path("usage_fact"), "Date")
     return n, mark, through
@@ -151,7 +151,7 @@ def append_storage(spark: SparkSession, raw: Tables, st: Store, run_at: dt.datet
     today = run_at.date()
     mark = high_water_mark(spark, st.path("storage_fact"), "Date", today, METERING_LOOKBACK_DAYS)
     through = today - dt.timedelta(days=1)
-    rows = raw.storage_extract.filter((F.col("landed_at") <= F.lit(run_at)) & _day_range("Date", mark, through))
+    rows = raw.storage_extract.filter((F.col("landed_at") <= F.lit(run_at)) & day_range("Date", mark, through))
     names = snapshots.workspaces_snapshot(raw.workspace_extract, upto=run_at)
     batch = facts.storage_fact(rows, names)
     n = store.append_if_nonempty(spark, batch, st.path("storage_fact"), "Date")
@@ -160,7 +160,7 @@ def append_storage(spark: SparkSession, raw: Tables, st: Store, run_at: dt.datet
 
 def load_usage_fact(spark: SparkSession, tables_dir: str, run_at=None, store_dir: str | None = None) -> DataFrame:
     """Append finished days of metered item usage past the stored mark; returns the appended rows."""
-    run_at = _run_instant(spark, tables_dir, run_at, ("usage_extract",))
+    run_at = run_instant(spark, tables_dir, run_at, ("usage_extract",))
     st = Store(spark, store_dir)
     _, mark, through = append_usage(spark, Tables(spark, tables_dir), st, run_at)
     return _appended(st, "usage_fact", schemas.USAGE_FACT, "Date", mark, through)
@@ -168,7 +168,7 @@ def load_usage_fact(spark: SparkSession, tables_dir: str, run_at=None, store_dir
 
 def load_storage_fact(spark: SparkSession, tables_dir: str, run_at=None, store_dir: str | None = None) -> DataFrame:
     """Append finished days of stored gigabytes past the stored mark; returns the appended rows."""
-    run_at = _run_instant(spark, tables_dir, run_at, ("storage_extract",))
+    run_at = run_instant(spark, tables_dir, run_at, ("storage_extract",))
     st = Store(spark, store_dir)
     _, mark, through = append_storage(spark, Tables(spark, tables_dir), st, run_at)
     return _appended(st, "storage_fact", schemas.STORAGE_FACT, "Date", mark, through)
@@ -194,13 +194,17 @@ def append_billing(spark: SparkSession, raw: Tables, st: Store, run_at: dt.datet
 
 
 def append_billing_from_responses(spark: SparkSession, raw: Tables, st: Store, run_at: dt.datetime):
-    """Append billing days [mark + 1, today] from API response bodies; fails on an empty window."""
+    """Append billing days [mark + 1, today] from API response bodies; fails on an empty window.
+
+    Bodies name no subscription, so it is read from each line's resource path; a later
+    body replaces all lines of its subscription-days.
+    """
     mark, today = _billing_window(spark, st, run_at)
     rows = billing_response_rows(raw.billing_responses.filter(F.col("pulled_at") <= F.lit(run_at)))
     values = [name for name, _ in LINE_VALUES]
-    lines = (rows.withColumn("day", parse_day("UsageDate"))
-             .filter((F.col("day") > F.lit(mark)) & (F.col("day") <= F.lit(today)))
-             .dropDuplicates(values))
+    dated = (rows.withColumns({"day": parse_day("UsageDate"), "SubscriptionId": path_segment("ResourceId", SUBSCRIPTION_SEGMENT)})
+             .filter((F.col("day") > F.lit(mark)) & (F.col("day") <= F.lit(today))))
+    lines = facts.latest_pull(dated).dropDuplicates(values)
     summed = (lines.groupBy(F.col("day").alias("UsageDate"), *schemas.BILLING_KEY[1:])
               .agg(F.sum("PreTaxCost").alias("PreTaxCost"), F.sum("UsageQuantity").alias("UsageQuantity")))
     batch = facts.with_billing_keys(summed)
@@ -211,7 +215,7 @@ def append_billing_from_responses(spark: SparkSession, raw: Tables, st: Store, r
 def load_billing_fact(spark: SparkSession, tables_dir: str, run_at=None, store_dir: str | None = None,
                       subscriptions=None) -> DataFrame:
     """Append new billing days of capacity resources past the stored mark; returns the appended rows."""
-    run_at = _run_instant(spark, tables_dir, run_at, ("billing_lines",))
+    run_at = run_instant(spark, tables_dir, run_at, ("billing_lines",))
     st = Store(spark, store_dir)
     _, mark, today = append_billing(spark, Tables(spark, tables_dir), st, run_at, subscriptions)
     return _appended(st, "billing_fact", schemas.BILLING_FACT, "UsageDate", mark, today)
@@ -220,7 +224,7 @@ def load_billing_fact(spark: SparkSession, tables_dir: str, run_at=None, store_d
 def load_billing_from_responses(spark: SparkSession, tables_dir: str, run_at=None,
                                 store_dir: str | None = None) -> DataFrame:
     """As load_billing_fact, with lines taken from raw billing API response bodies."""
-    run_at = _run_instant(spark, tables_dir, run_at, ("billing_responses",))
+    run_at = run_instant(spark, tables_dir, run_at, ("billing_responses",))
     st = Store(spark, store_dir)
     _, mark, today = append_billing_from_responses(spark, Tables(spark, tables_dir), st, run_at)
     return _appended(st, "billing_fact", schemas.BILLING_FACT, "UsageDate", mark, today)
@@ -258,7 +262,7 @@ LOAD_REPORT = "table_name string, rows_written bigint, first_day date, last_day
 
 def load_metering(spark: SparkSession, tables_dir: str, run_at=None, store_dir: str | None = None) -> DataFrame:
     """The whole metering load at R: two snapshots replaced, two facts appended from their own marks."""
-    run_at = _run_instant(spark, tables_dir, run_at, METERING_INPUTS)
+    run_at = run_instant(spark, tables_dir, run_at, METERING_INPUTS)
     rows = run_metering(spark, Tables(spark, tables_dir), Store(spark, store_dir), run_at)
     return spark.createDataFrame(rows, LOAD_REPORT)
 
@@ -269,8 +273,8 @@ def resume_metering_load(spark: SparkSession, tables_dir: str, first_run_at=None
 
     By default R2 is the latest landing instant and R1 a week earlier.
     """
-    run_at = _run_instant(spark, tables_dir, run_at, METERING_INPUTS)
-    first_run_at = _utc(first_run_at) if first_run_at is not None else run_at - dt.timedelta(days=7)
+    run_at = run_instant(spark, tables_dir, run_at, METERING_INPUTS)
+    first_run_at = to_utc(first_run_at) if first_run_at is not None else run_at - dt.timedelta(days=7)
     raw, st = Tables(spark, tables_dir), Store(spark, store_dir)
     run_metering(spark, raw, st, first_run_at, stop_after)
     run_metering(spark, raw, st, run_at)
@@ -284,8 +288,8 @@ def resume_billing_load(spark: SparkSession, tables_dir: str, first_run_at=None,
     An empty second window fails that run only.  By default R2 is the latest
     landing instant and R1 a week earlier.
     """
-    run_at = _run_instant(spark, tables_dir, run_at, ("billing_lines",))
-    first_run_at = _utc(first_run_at) if first_run_at is not None else run_at - dt.timedelta(days=7)
+    run_at = run_instant(spark, tables_dir, run_at, ("billing_lines",))
+    first_run_at = to_utc(first_run_at) if first_run_at is not None else run_at - dt.timedelta(days=7)
     raw, st = Tables(spark, tables_dir), Store(spark, store_dir)
     append_billing(spark, raw, st, first_run_at)
     try:
@@ -302,7 +306,7 @@ def reload_usage_days(spark: SparkSession, tables_dir: str, run_at=None, days=No
     Without a store, the fact is first loaded at R.  Without days, the 7
     latest metered days landed by R are reloaded.
     """
-    run_at = _run_instant(spark, tables_dir, run_at, ("usage_extract",))
+    run_at = run_instant(spark, tables_dir, run_at, ("usage_extract",))
     raw, st = Tables(spark, tables_dir), Store(spark, store_dir)
     if store_dir is None:
         append_usage(spark, raw, st, run_at)
@@ -314,7 +318,7 @@ def reload_usage_days(spark: SparkSession, tables_dir: str, run_at=None, days=No
     days = sorted(set(days))
     if not days:
         return spark.createDataFrame([], schemas.USAGE_FACT)
-    in_days = _day_range("Date", days[0] - dt.timedelta(days=1), days[-1]) & F.to_date("Date").isin(days)
+    in_days = day_range("Date", days[0] - dt.timedelta(days=1), days[-1]) & F.to_date("Date").isin(days)
     batch = facts.usage_fact(landed.filter(in_days), raw.item_extract)
     store.replace_days(spark, batch, st.path("usage_fact"), "Date", days=days)
     return st.read("usage_fact", schemas.USAGE_FACT).filter(F.col("Date").isin(days)) \
@@ -330,7 +334,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_at=None, store_dir:
     A failed (empty) billing window leaves the earlier tables written and
     reports no billing row.
     """
-    run_at = _run_instant(spark, tables_dir, run_at, METERING_INPUTS + ("billing_lines",))
+    run_at = run_instant(spark, tables_dir, run_at, METERING_INPUTS + ("billing_lines",))
     raw, st = Tables(spark, tables_dir), Store(spark, store_dir)
     report = []
     mp = mapping.mapping_table(raw.meter_pages, raw.meter_overrides)

@@ -1,12 +1,12 @@
 -- Billing rows a first load from response bodies appends at the latest pull instant R (days date(R) - 19 .. date(R)).
 WITH b AS (SELECT max(pulled_at) AS r, CAST(timezone('UTC', max(pulled_at)) AS DATE) AS t FROM billing_responses),
 bodies AS (
-  SELECT response_id, json_extract_string(body, '$.properties.columns[*].name') AS names,
+  SELECT response_id, pulled_at, json_extract_string(body, '$.properties.columns[*].name') AS names,
          CAST(json_extract(body, '$.properties.rows') AS JSON[]) AS rws
   FROM billing_responses, b WHERE pulled_at <= b.r),
-e AS (SELECT names, CAST(unnest(rws) AS JSON[]) AS vals FROM bodies),
+e AS (SELECT pulled_at, names, CAST(unnest(rws) AS JSON[]) AS vals FROM bodies),
 v AS (
-  SELECT TRY_CAST(json_extract_string(vals[list_position(names, 'PreTaxCost')], '$') AS DOUBLE) AS PreTaxCost,
+  SELECT pulled_at, TRY_CAST(json_extract_string(vals[list_position(names, 'PreTaxCost')], '$') AS DOUBLE) AS PreTaxCost,
          TRY_CAST(json_extract_string(vals[list_position(names, 'UsageQuantity')], '$') AS DOUBLE) AS UsageQuantity,
          json_extract_string(vals[list_position(names, 'UsageDate')], '$') AS UsageDateText,
          json_extract_string(vals[list_position(names, 'ResourceId')], '$') AS ResourceId,
@@ -19,11 +19,14 @@ typed AS (
   SELECT * EXCLUDE (UsageDateText),
          coalesce(TRY_CAST(UsageDateText AS BIGINT), CAST(TRY_CAST(UsageDateText AS DOUBLE) AS BIGINT)) AS UsageDate
   FROM v),
+latest AS (
+  SELECT string_split(ResourceId, '/')[3] AS sub, UsageDate, max(pulled_at) AS latest FROM typed GROUP BY ALL),
 dated AS (
-  SELECT DISTINCT PreTaxCost, UsageQuantity, UsageDate, ResourceId, Meter, ResourceGuid, MeterSubCategory, Currency,
-         CASE WHEN regexp_full_match(CAST(UsageDate AS VARCHAR), '[0-9]{8}')
-              THEN CAST(try_strptime(CAST(UsageDate AS VARCHAR), '%Y%m%d') AS DATE) END AS day
-  FROM typed),
+  SELECT DISTINCT PreTaxCost, UsageQuantity, t.UsageDate, ResourceId, Meter, ResourceGuid, MeterSubCategory, Currency,
+         CASE WHEN regexp_full_match(CAST(t.UsageDate AS VARCHAR), '[0-9]{8}')
+              THEN CAST(try_strptime(CAST(t.UsageDate AS VARCHAR), '%Y%m%d') AS DATE) END AS day
+  FROM typed t JOIN latest l ON l.sub IS NOT DISTINCT FROM string_split(t.ResourceId, '/')[3] AND l.UsageDate = t.UsageDate
+                            AND l.latest = t.pulled_at),
 g AS (
   SELECT sum(PreTaxCost) AS PreTaxCost, sum(UsageQuantity) AS UsageQuantity, day AS UsageDate, ResourceId, Meter,
          ResourceGuid, MeterSubCategory, Currency

@@ -6,16 +6,16 @@ day filter prunes partitions and a reload can replace single days.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import StorageLevel
 
-# Error conditions that mean "the table is not there (or holds no files)".
-_MISSING = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+# Marks a day whose only file has no rows.
+EMPTIED = "_EMPTIED"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,32 +44,42 @@ def new_store(spark: SparkSession, label: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """Scan a stored table by path; None when it is missing or has no files.
+    """Scan a stored table by path; None when it is missing.
 
-    Without a schema, Parquet footers are merged, so columns added by later
-    appends read as NULL for older rows.
+    With a schema, no file is opened to plan the scan.  Without one, Parquet footers are
+    merged, so columns added by later appends read as NULL for older rows, and a
+    table without files is missing too.
     """
+    where, files = located(spark, path)
+    if not files.exists(where):
+        return None
     try:
-        if schema is not None:
-            spark.read.option("mergeSchema", True).parquet(path).schema  # existence check
-            return spark.read.schema(schema).parquet(path)
-        return spark.read.option("mergeSchema", True).parquet(path)
+        return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.option("mergeSchema", True).parquet(path)
     except AnalysisException as err:
-        if (err.getCondition() or "") in _MISSING:
+        if err.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Stored table with its declared columns first, or an empty frame of that schema."""
-    df = read_table(spark, path)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    names = [f.name for f in schema.fields]
-    extra = [c for c in df.columns if c not in names]
-    cols = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields]
-    return df.select(*cols, *extra)
+    """Stored table under its declared schema, or an empty frame of that schema."""
+    df = read_table(spark, path, schema)
+    return spark.createDataFrame([], schema) if df is None else df.select(*schema.fieldNames())
+
+
+def latest_day(spark: SparkSession, path: str, day_col: str) -> dt.date | None:
+    """The latest day with rows in a day-partitioned table, from folder and file names alone; None without any."""
+    folder, files = located(spark, path)
+    if not files.exists(folder):
+        return None
+    days = {name.partition("=")[2]: entry.getPath() for entry in files.listStatus(folder)
+            if (name := entry.getPath().getName()).startswith(f"{day_col}=") and not name.endswith("__HIVE_DEFAULT_PARTITION__")}
+    for day in sorted(days, reverse=True):
+        names = [f.getPath().getName() for f in files.listStatus(days[day])]
+        filled = sum(not n.startswith(("_", ".")) for n in names)
+        if filled > (EMPTIED in names):
+            return dt.date.fromisoformat(day)
+    return None
 
 
 def _check_schema(df: DataFrame, schema: T.StructType) -> None:
@@ -136,47 +146,41 @@ def append_fact(spark: SparkSession, df: DataFrame, path: str, day_col: str, che
 
 
 def append_if_nonempty(spark: SparkSession, df: DataFrame, path: str, day_col: str) -> int:
-    """Append unless the batch is empty; returns the rows appended.
-
-    The batch is persisted, so the count (which also answers emptiness) and
-    the write share one computation; a lost executor's cached blocks are
-    recomputed from lineage.
-    """
-    batch = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = batch.count()
-        if rows == 0:
-            return 0
-        append_fact(spark, batch, path, day_col)
-        return rows
-    finally:
-        batch.unpersist()
+    """Append the batch and return its number of rows, counted while they are written; an empty batch adds no file."""
+    _check_append(spark, df, path)
+    written = Observation()
+    (by_day(df, day_col).observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("append").partitionBy(day_col).parquet(path))
+    return written.get.get("rows") or 0
 
 
 def replace_days(spark: SparkSession, df: DataFrame, path: str, day_col: str, check_schema: bool = True,
                  days=()) -> None:
     """Overwrite the day partitions present in df and those listed in days; other days stay.
 
-    A listed day without rows ends up as a partition without rows.
+    A listed day without rows ends up as a partition without rows, marked as such.
+    The days written are noted while rows are written, one value a day.
     """
     if check_schema:
         _check_append(spark, df, path)
-    (by_day(df, day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(day_col).parquet(path))
+    written = Observation()
+    (by_day(df, day_col).observe(written, F.collect_set(day_col).alias("days")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))
     if days:
-        filled = {r[0] for r in df.select(day_col).distinct().collect()}
         nothing = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != day_col]))
-        for day in sorted(set(days) - filled):
+        for day in sorted(set(days) - set(written.get.get("days") or [])):
             nothing.write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+            mark, files = located(spark, f"{path}/{day_col}={day}/{EMPTIED}")
+            files.create(mark, True).close()
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Source rows win on key: matching target rows are replaced in full.
 
-    Unmatched source rows are added; NULL keys never match.  Duplicate
-    non-null source keys are rejected.
+    Unmatched source rows are all added, also several with one key; NULL keys never
+    match.  Several source rows for one target row are rejected.
     """
-    dupes = source.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1")
+    dupes = source.groupBy(key).count().filter("count > 1").join(target, key, "left_semi")
     if not dupes.isEmpty():
         bad = [r[key] for r in dupes.limit(5).collect()]
         raise ValueError(f"source holds several rows for key {key} = {bad}")

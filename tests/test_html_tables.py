@@ -44,7 +44,7 @@ def test_distributed_extraction_and_header_promotion(spark):
     assert got[(3, 1)] == (None, None)
 
 
-def test_conflicting_overrides_fail_the_mapping(spark, scratch):
+def test_overrides_sharing_a_key_fail_only_where_they_replace_a_row(spark, scratch):
     import datetime as dt
 
     import pytest
@@ -57,5 +57,9 @@ def test_conflicting_overrides_fail_the_mapping(spark, scratch):
                       page([["Operation", "Billing meter"], ["Report View", "BI Usage CU"]]))],
         meter_overrides=[("Stream Ingest", "Stream CU"), ("Stream-Ingest", "Lake CU"), (None, "BI Usage CU"),
                          (None, "BI Usage CU")])
-    with pytest.raises(ValueError, match="streamingest"):
+    rows = build_mapping(spark, tables, store_dir=scratch + "/model").collect()
+    assert sorted((r.operation or "", r.billing_meter) for r in rows) == [
+        ("", "BI Usage CU"), ("Report View", "BI Usage CU"), ("Stream Ingest", "Stream CU"), ("Stream-Ingest", "Lake CU")]
+    write_tables(spark, scratch + "/in", meter_overrides=[("Report View", "Stream CU"), ("report view", "Lake CU")])
+    with pytest.raises(ValueError, match="reportview"):
         build_mapping(spark, tables, store_dir=scratch + "/model")

@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from chargewise.plans import billing, costs, mapping, model_queries, usage
-from chargewise.plans.loads import _day_range
+from chargewise.plans import billing, costs, mapping, model_queries, statements, usage
+from chargewise.plans.loads import day_range
 
 
 def _plan(df) -> str:
@@ -24,7 +24,7 @@ def test_load_filters_reach_the_scan(spark, sf_dir):
     from chargewise.sources.extracts import Tables
     u = Tables(spark, sf_dir).usage_extract
     rows = u.filter((F.col("landed_at") <= F.lit(dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)))
-                    & _day_range("Date", dt.date(2026, 10, 1), dt.date(2026, 10, 31)))
+                    & day_range("Date", dt.date(2026, 10, 1), dt.date(2026, 10, 31)))
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     try:
         plan = rows._jdf.queryExecution().executedPlan().toString()
@@ -54,6 +54,8 @@ def test_hot_item_is_reduced_before_the_item_join(spark, sf_dir):
 
 
 READ_ONLY = {
+    statements: ["full_bill_chargeback", "month_close_adjustments", "cost_change_drivers", "chargeback_by_hosting_capacity",
+                 "chargeback_report", "accrue_unbilled_cost", "mapping_change_impact"],
     costs: ["compute_cost", "storage_cost", "item_cost", "compute_cost_direct", "priced_usage", "compute_cost_by_day",
             "compute_cost_by_operation", "compute_cost_by_item_kind", "compute_cost_by_region",
             "compute_cost_by_resource_guid", "cost_by_month", "workspace_chargeback_monthly",

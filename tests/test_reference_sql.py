@@ -2,12 +2,12 @@
 
 import pytest
 
-from chargewise.plans import billing, costs, dimensions, loads, mapping, model_queries, usage
+from chargewise.plans import billing, capacity_use, costs, dimensions, loads, mapping, model_queries, statements, usage
 from chargewise.plans.reference import SQL_DIR, reference_sql
 from chargewise.streaming import ingest
 from tests.support import duckdb_rows, row_differences, spark_rows
 
-MODULES = (billing, costs, dimensions, loads, mapping, model_queries, usage, ingest)
+MODULES = (billing, costs, dimensions, loads, mapping, model_queries, usage, ingest, statements, capacity_use)
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "model_views")
 
 
