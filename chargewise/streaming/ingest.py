@@ -1,22 +1,22 @@
 """Continuous ingest of landing tables into day-partitioned facts.
 
-Each stream reads a landing table's Parquet files as they arrive and, per
-micro-batch (foreachBatch):
-
-1. keeps the batch's distinct source rows in a day-partitioned "seen" table
-   (a durable dedupe state: rows already seen are not appended again);
-2. recomputes the fact rows of every day the batch touched from that table
-   and replaces only those day partitions.
-
-Both steps are idempotent, so a micro-batch replayed after a failure gives
-the same tables; progress lives in the stream's checkpoint under the shared
-folder.  Late rows update their day instead of adding a second row for it.
+Each stream reads a landing table's Parquet files as they arrive.  Usage and storage
+rows count once however often they arrive: Spark's streaming state remembers
+them, so a micro-batch (foreachBatch) holds new rows only.  Their sums are added
+to the stored sums of the days they belong to, and no earlier raw row is read
+again.  Bills are restated, not added to: a later pull replaces its
+subscription-day among the standing lines.
+
+A day notes the micro-batch that changed it last.  One replayed after a failure
+leaves finished days alone, so it gives the same tables; progress lives in the stream's
+checkpoint under the shared folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargewise import schemas
 from chargewise.functions import parse_day
@@ -47,11 +47,6 @@ def _days(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    cond = [left[c].eqNullSafe(right[c]) for c in cols]
-    return left.join(right, cond, "left_anti")
-
-
 def _run(query_df: DataFrame, handler, checkpoint: str):
     q = (query_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -59,31 +54,45 @@ def _run(query_df: DataFrame, handler, checkpoint: str):
 
 
 class FactStream:
-    """Paths of one streaming ingest: seen rows, fact, quarantine and checkpoint."""
+    """Paths of one streaming ingest: the batch's sums, standing lines, fact, quarantine and checkpoint."""
 
     def __init__(self, spark: SparkSession, root: str | None, name: str):
         self.spark = spark
         self.root = root or store.new_store(spark, f"stream-{name}")
-        self.seen = f"{self.root}/{name}_seen"
+        self.changes = f"{self.root}/{name}_changes"
+        self.standing = f"{self.root}/{name}_standing"
         self.fact = f"{self.root}/{name}_fact"
         self.quarantine = f"{self.root}/{name}_quarantine"
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
+def add_to_days(spark: SparkSession, fs: FactStream, new: DataFrame, schema, sums: list[str], epoch_id: int) -> list:
+    """Add a micro-batch's fact rows to the stored ones of their days; returns those days.
+
+    new has the fact's columns and a row for each of its keys.  It is written first, so the batch is computed once.
+    """
+    new.write.mode("overwrite").parquet(fs.changes)
+    new = spark.read.schema(new.schema).parquet(fs.changes)
+    days = _days(new, "Date")
+    stored = store.read_table(spark, fs.fact, T.StructType([*schema.fields, T.StructField("epoch", T.LongType())]))
+    rows = new
+    if stored is not None and days:
+        stored = stored.filter(F.col("Date").isin(days))
+        finished = _days(stored.filter(F.col("epoch") == epoch_id), "Date")
+        rows = stored.drop("epoch").unionByName(new).filter(~F.col("Date").isin(finished))
+    keys = [c for c in new.columns if c not in sums]
+    added = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+    if days:
+        store.replace_days(spark, added, fs.fact, "Date", check_schema=False)
+    return days
+
+
 # Usage --------------------------------------------------------------------
 
 def usage_batch_handler(spark: SparkSession, fs: FactStream, items: DataFrame, on_days=None):
+    """Handles micro-batches of metering windows that no earlier batch held."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        windows = batch.select(*schemas.USAGE_WINDOW).dropDuplicates().withColumn("day", F.to_date("Date"))
-        days = _days(windows, "day")
-        if not days:
-            return
-        seen = store.read_table(spark, fs.seen)
-        new = windows if seen is None else _null_safe_anti(
-            windows, seen.filter(F.col("day").isin(days)), schemas.USAGE_WINDOW)
-        store.append_fact(spark, new, fs.seen, "day", check_schema=False)
-        rows = store.read_table(spark, fs.seen).filter(F.col("day").isin(days))
-        store.replace_days(spark, facts.usage_fact(rows, items), fs.fact, "Date", check_schema=False)
+        days = add_to_days(spark, fs, facts.usage_fact(batch, items), schemas.USAGE_FACT, ["sum_CU", "sum_duration"], epoch_id)
         if on_days is not None:
             on_days(days)
     return handle
@@ -92,7 +101,7 @@ def usage_batch_handler(spark: SparkSession, fs: FactStream, items: DataFrame, o
 def ingest_usage(spark: SparkSession, stream: DataFrame, items: DataFrame, root: str | None = None) -> FactStream:
     """Run the usage stream to the end of its available input; returns the table paths."""
     fs = FactStream(spark, root, "usage")
-    _run(stream, usage_batch_handler(spark, fs, items), fs.checkpoint)
+    _run(stream.select(*schemas.USAGE_WINDOW).dropDuplicates(), usage_batch_handler(spark, fs, items), fs.checkpoint)
     return fs
 
 
@@ -102,7 +111,7 @@ def stream_usage_ingest(spark: SparkSession, tables_dir: str, store_dir: str | N
     raw = Tables(spark, tables_dir)
     src = file_stream(spark, tables_dir, "usage_extract", max_files_per_trigger)
     fs = ingest_usage(spark, src, raw.item_extract, store_dir)
-    return store.read_or_empty(spark, fs.fact, schemas.USAGE_FACT).select(*schemas.USAGE_FACT.fieldNames())
+    return store.read_or_empty(spark, fs.fact, schemas.USAGE_FACT)
 
 
 # Storage ------------------------------------------------------------------
@@ -111,16 +120,10 @@ STORAGE_ROW = [c for c in schemas.STORAGE_EXTRACT.fieldNames() if c != "landed_a
 
 
 def storage_batch_handler(spark: SparkSession, fs: FactStream, workspaces: DataFrame):
+    """Handles micro-batches of storage rows that no earlier batch held."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(*STORAGE_ROW).dropDuplicates().withColumn("day", F.to_date("Date"))
-        days = _days(rows, "day")
-        if not days:
-            return
-        seen = store.read_table(spark, fs.seen)
-        new = rows if seen is None else _null_safe_anti(rows, seen.filter(F.col("day").isin(days)), STORAGE_ROW)
-        store.append_fact(spark, new, fs.seen, "day", check_schema=False)
-        current = store.read_table(spark, fs.seen).filter(F.col("day").isin(days))
-        store.replace_days(spark, facts.storage_fact(current, workspaces), fs.fact, "Date", check_schema=False)
+        add_to_days(spark, fs, facts.storage_fact(batch, workspaces), schemas.STORAGE_FACT,
+                    ["UtilizationInGb", "StaticStorageInGb"], epoch_id)
     return handle
 
 
@@ -130,17 +133,19 @@ def stream_storage_ingest(spark: SparkSession, tables_dir: str, store_dir: str |
     raw = Tables(spark, tables_dir)
     fs = FactStream(spark, store_dir, "storage")
     names = snapshots.workspaces_snapshot(raw.workspace_extract)
-    _run(file_stream(spark, tables_dir, "storage_extract", max_files_per_trigger),
-         storage_batch_handler(spark, fs, names), fs.checkpoint)
-    return store.read_or_empty(spark, fs.fact, schemas.STORAGE_FACT).select(*schemas.STORAGE_FACT.fieldNames())
+    rows = file_stream(spark, tables_dir, "storage_extract", max_files_per_trigger).select(*STORAGE_ROW).dropDuplicates()
+    _run(rows, storage_batch_handler(spark, fs, names), fs.checkpoint)
+    return store.read_or_empty(spark, fs.fact, schemas.STORAGE_FACT)
 
 
 # Billing ------------------------------------------------------------------
 
 BILLING_ROW = schemas.BILLING_LINES.fieldNames()
+STANDING_LINES = T.StructType([*schemas.BILLING_LINES.fields, T.StructField("day", T.DateType())])
 
 
 def billing_batch_handler(spark: SparkSession, fs: FactStream, on_days=None):
+    """Handles micro-batches of billing lines: they join the standing lines of their days, of which each latest pull stays."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         typed = batch.select(*BILLING_ROW).withColumn("day", parse_day("UsageDate"))
         bad = typed.filter(F.col("day").isNull()).drop("day")
@@ -150,10 +155,10 @@ def billing_batch_handler(spark: SparkSession, fs: FactStream, on_days=None):
             bad.write.mode("overwrite").parquet(f"{fs.quarantine}/batch={epoch_id}")
         if not days:
             return
-        seen = store.read_table(spark, fs.seen)
-        new = good if seen is None else _null_safe_anti(good, seen.filter(F.col("day").isin(days)), BILLING_ROW)
-        store.append_fact(spark, new.dropDuplicates(BILLING_ROW), fs.seen, "day", check_schema=False)
-        lines = store.read_table(spark, fs.seen).filter(F.col("day").isin(days))
+        standing = store.read_table(spark, fs.standing, STANDING_LINES)
+        lines = good if standing is None else good.unionByName(standing.filter(F.col("day").isin(days)))
+        store.replace_days(spark, facts.latest_pull(lines).dropDuplicates(BILLING_ROW), fs.standing, "day", check_schema=False)
+        lines = store.read_table(spark, fs.standing, STANDING_LINES).filter(F.col("day").isin(days))
         store.replace_days(spark, facts.billing_fact(lines), fs.fact, "UsageDate", check_schema=False)
         if on_days is not None:
             on_days(days)
@@ -166,7 +171,7 @@ def stream_billing_ingest(spark: SparkSession, tables_dir: str, store_dir: str |
     fs = FactStream(spark, store_dir, "billing")
     _run(file_stream(spark, tables_dir, "billing_lines", max_files_per_trigger),
          billing_batch_handler(spark, fs), fs.checkpoint)
-    return store.read_or_empty(spark, fs.fact, schemas.BILLING_FACT).select(*schemas.BILLING_FACT.fieldNames())
+    return store.read_or_empty(spark, fs.fact, schemas.BILLING_FACT)
 
 
 # Cost ---------------------------------------------------------------------
@@ -195,8 +200,8 @@ def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | N
     on_billing = billing_batch_handler(spark, billing_fs, on_days=changed.update)
 
     def reprice(days: list) -> None:
-        usage = store.read_table(spark, usage_fs.fact)
-        billing = store.read_table(spark, billing_fs.fact)
+        usage = store.read_table(spark, usage_fs.fact, schemas.USAGE_FACT)
+        billing = store.read_table(spark, billing_fs.fact, schemas.BILLING_FACT)
         if usage is None or billing is None:
             return
         u = usage.filter(F.col("Date").isin(days))
@@ -214,15 +219,16 @@ def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | N
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         changed.clear()
-        on_usage(batch.filter(F.col("_kind") == "usage").select(*schemas.USAGE_EXTRACT.fieldNames()), epoch_id)
+        on_usage(batch.filter(F.col("_kind") == "usage").select(*schemas.USAGE_WINDOW), epoch_id)
         on_billing(batch.filter(F.col("_kind") == "billing").select(*BILLING_ROW), epoch_id)
         if changed:
             reprice(sorted(changed))
 
-    usage = file_stream(spark, tables_dir, "usage_extract", max_files_per_trigger).withColumn("_kind", F.lit("usage"))
+    usage = file_stream(spark, tables_dir, "usage_extract", max_files_per_trigger).select(
+        *schemas.USAGE_WINDOW, F.lit("usage").alias("_kind"))
     billing = file_stream(spark, tables_dir, "billing_lines", max_files_per_trigger) \
         .withColumn("_kind", F.lit("billing"))
-    both = usage.unionByName(billing, allowMissingColumns=True)
+    both = usage.unionByName(billing, allowMissingColumns=True).dropDuplicates()
     _run(both, handle, f"{root}/_checkpoint")
     return (store.read_or_empty(spark, cost_path, spark.createDataFrame([], COST_BY_DAY).schema)
             .filter(F.col("CapacityName").isNotNull())

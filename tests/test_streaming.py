@@ -54,6 +54,28 @@ def test_usage_stream_equals_bulk_across_batches_and_restart(spark, scratch):
     assert len(day1) == 1 and day1[0].sum_CU == 17.0
 
 
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    items = spark.createDataFrame([("i1", "ws", "Report", "r", "C1", "W1")], schemas.ITEM_EXTRACT)
+    fs = ingest.FactStream(spark, scratch, "usage")
+    handle = ingest.usage_batch_handler(spark, fs, items)
+    days = [dt.date(2025, 3, 1), dt.date(2025, 3, 2)]
+
+    def batch(cu, *on):
+        return spark.createDataFrame([usage("i1", d, "Report View", cu) for d in on], schemas.USAGE_EXTRACT).select(*schemas.USAGE_WINDOW)
+
+    def stored():
+        return {r.Date: r.sum_CU for r in spark.read.schema(schemas.USAGE_FACT).parquet(fs.fact).collect()}
+
+    handle(batch(1.0, days[0]), 0)
+    # The run stopped after one of the batch's two days was stored.
+    handle(batch(10.0, days[0]), 1)
+    for _ in range(2):
+        handle(batch(10.0, *days), 1)
+        assert stored() == {days[0]: 11.0, days[1]: 10.0}
+    handle(batch(5.0, days[1]), 2)
+    assert stored() == {days[0]: 11.0, days[1]: 15.0}
+
+
 def test_billing_stream_replaces_earlier_pulls(spark, scratch):
     folder = scratch + "/in"
     early, late = dt.datetime(2025, 3, 2, tzinfo=UTC), dt.datetime(2025, 3, 3, tzinfo=UTC)
