@@ -64,6 +64,28 @@ def text_metrics(texts: pa.Array) -> Iterator[np.ndarray]:
                         np.diff(covered)], axis=1)
 
 
+# Hashed ids that the bitmap of `among` tells apart; it takes 8 MB.
+ID_SLOTS = 1 << 26
+
+
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of docs whose doc_id is in ids, any number of them.
+
+    A bitmap of hashed ids, of a fixed size, goes to every task first.  So only the
+    wanted rows, and a few that share a hash with them, are shuffled for the exact join.
+    That join is an inner one, as Spark would carry out a semi join before the bitmap's, and
+    is merged at any size, as ids have no bound.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    bitmaps = ids.select(slot.alias("_slot")).groupBy(F.bitmap_bucket_number("_slot").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits"))
+    place = F.bitmap_bit_position("_slot")
+    octet = F.conv(F.hex(F.substring("_bits", F.expr("int(bitmap_bit_position(_slot) div 8 + 1)"), F.lit(1))), 16, 10).cast("int")
+    likely = docs.withColumn("_slot", slot).join(F.broadcast(bitmaps), F.bitmap_bucket_number("_slot") == F.col("_bucket")).filter(
+        F.getbit(octet, (place % 8).cast("int")) == 1)
+    return likely.select(docs.columns).join(ids.select("doc_id").distinct().hint("merge"), "doc_id").select(docs.columns)
+
+
 def likeness(docs: DataFrame, trusted: DataFrame, prior: float = 1e5) -> np.ndarray:
     """Each slot's log ratio of its probability in trusted text to that in all of docs.
 
@@ -74,7 +96,7 @@ def likeness(docs: DataFrame, trusted: DataFrame, prior: float = 1e5) -> np.ndar
         for counts in ngram_counts(batch.column("text"), SIZES, fold_case=False):
             yield counts.sum(axis=0, keepdims=True)
 
-    chosen = docs.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id", "left_semi")
+    chosen = among(docs.select("doc_id", "text"), trusted)
     raw, good = (slot_totals(rows.select("text"), count, ["n"])[0] for rows in (docs, chosen))
     share = (raw + 1) / (raw + 1).sum()
     return np.log((good + prior * share) / (good.sum() + prior) / share).astype(np.float32)
