@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargewise.llm.clusters import BLOCK_MEMBERS, linked_nodes
@@ -189,15 +189,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block:
     sets = full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *[
         F.first(c).alias(c) for c in ("group_key", "n_shingles", "bits")])
     # Each shingle that several groups list brings them together; of shingles with the same groups, one is enough.
-    lists, same = Window.partitionBy("shingle"), Window.partitionBy("members", "list")
-    shared = (full.groupBy("group_key").agg(F.first("prefix").alias("prefix"))
-              .select(F.xxhash64("group_key").alias("group"), F.explode("prefix").alias("shingle"))
-              .withColumns({"members": F.count("*").over(lists), "list": F.bit_xor("group").over(lists)})
-              .filter("members > 1").withColumn("first", F.min("shingle").over(same)).filter("shingle = first")
-              .select(F.col("shingle").alias("task_key"), "group"))
+    # Counts are joined back, so that no task holds all groups of a common shingle.
+    listed = full.groupBy("group_key").agg(F.first("prefix").alias("prefix")).select(
+        F.xxhash64("group_key").alias("group"), F.explode("prefix").alias("task_key"))
+    lists = listed.groupBy("task_key").agg(F.count("*").alias("members"), F.bit_xor("group").alias("list")).filter("members > 1")
+    shared = listed.join(lists.groupBy("members", "list").agg(F.min("task_key").alias("task_key")), "task_key").select("task_key", "group")
     sets = sets.withColumn("group", F.xxhash64("group_key"))
-    own = (sets.withColumn("alike", F.count("*").over(Window.partitionBy("group"))).filter("alike > 1")
-           .select(F.col("group").alias("task_key"), "set_key", "n_shingles", "bits"))
+    alike = sets.groupBy("group").count().filter("count > 1").select("group")
+    own = sets.join(alike, "group").select(F.col("group").alias("task_key"), "set_key", "n_shingles", "bits")
     candidates = saved(shared.join(sets, "group").select(own.columns).unionByName(own), "shingle-candidates")
     families = linked_nodes(candidates.withColumnRenamed("set_key", "node"), _Bitmaps, percent, block)
 
@@ -207,7 +206,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block:
     members = saved(members.mapInArrow(_sets_of(size), "task_key long, node binary, shingles binary"), "shingle-sets")
     found = linked_nodes(members, _Sets, percent, block)
 
-    named = sets.select("set_key", "doc_id").join(found.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "set_key", F.min("doc_id").over(Window.partitionBy(F.coalesce("cluster", "set_key"))).alias("component_id"))
+    placed = sets.select("set_key", "doc_id").join(found.withColumnRenamed("node", "set_key"), "set_key")
+    named = placed.join(placed.groupBy("cluster").agg(F.min("doc_id").alias("component_id")), "cluster").select("set_key", "component_id").unionByName(
+        sets.join(found.withColumnRenamed("node", "set_key"), "set_key", "left_anti").select("set_key", F.col("doc_id").alias("component_id")))
     return signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
