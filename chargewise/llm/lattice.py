@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargewise.llm.clusters import BLOCK_MEMBERS, linked_nodes
@@ -130,9 +130,9 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, tables: int = TABLES,
                    .withColumn("node", F.monotonically_increasing_id()), "vector-cells")
     units = hashed.select("node", "vec_id", "unit")
     met = hashed.filter("unit is not null").select("node", F.explode(F.array_distinct("cells")).alias("task_key"))
-    cells, same = Window.partitionBy("task_key"), Window.partitionBy("members", "list")
-    met = (met.withColumns({"members": F.count("*").over(cells), "list": F.bit_xor(F.xxhash64("node")).over(cells)}).filter("members > 1")
-           .withColumn("first", F.min("task_key").over(same)).filter("task_key = first").select("task_key", "node"))
+    # Of cells with the same vectors, one is enough; counts are joined back, so that no task holds a whole cell.
+    cells = met.groupBy("task_key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("list")).filter("members > 1")
+    met = met.join(cells.groupBy("members", "list").agg(F.min("task_key").alias("task_key")), "task_key").select("task_key", "node")
     found = linked_nodes(saved(met.join(units.drop("vec_id"), "node"), "vector-candidates"), _Directions, least, block)
 
     within = units.join(found, "node")
@@ -160,7 +160,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, tables: int = TABLES,
 
     links = (dealt.repartition("task_key", "low", "high").sortWithinPartitions("task_key", "low", "high")
              .mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links")))
-    named = within.select("node", F.min("vec_id").over(Window.partitionBy("cluster")).alias("least_id"))
+    named = within.select("node", "cluster").join(within.groupBy("cluster").agg(F.min("vec_id").alias("least_id")), "cluster").select("node", "least_id")
     out = units.drop("unit").join(links, "node", "left").join(named, "node", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("least_id", "vec_id").alias("component_id"))
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
