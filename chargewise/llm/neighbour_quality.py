@@ -31,15 +31,16 @@ class LatentNeighbours:
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """Share of similarity-weighted votes for label 1 among the nearest labelled vectors."""
+        filled = counts.any(axis=1)
         if not len(self.labels):
-            return np.full(len(counts), 0.5)
+            return np.where(filled, 0.5, 0.0)
         x = tfidf(counts, self.idf) @ self.projection
         x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
         cosine = x @ self.vectors.T
         k = min(self.neighbours, len(self.labels))
         nearest = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(cosine, nearest, axis=1), 1e-6).astype(float)
-        return (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
+        return np.where(filled, (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1), 0.0)
 
 
 def latent_space(sample: SparseRows, idf: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +72,10 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, most: int = 1500, dimensi
     """Learn from up to `most` documents of each label value; docs needs doc_id and text, labels doc_id and quality.
 
     Held-out documents and null labels teach nothing; document frequencies cover all texts.
+    A document with several labels has the lowest of them.
     """
-    chosen = fixed_sample(labels.filter(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"]), "quality", most)
+    known = labels.filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = fixed_sample(known, "quality", most)
     sample = SparseRows(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality", SIZES, fold_case=False)
     idf = inverse_document_frequency(docs, SIZES, fold_case=False)
     if not len(sample):
@@ -85,8 +88,7 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, most: int = 1500, dimensi
 def predict_quality(docs: DataFrame, model: LatentNeighbours, threshold: float = 0.3) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (1 from `threshold` on) for each row of docs.
 
-    A null or empty text has a zero vector: all labelled vectors are equally near,
-    and the first ones vote.  Without labels every score is one half.
+    A null or empty text resembles nothing and scores 0.  Without labels every other score is one half.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
