@@ -48,15 +48,18 @@ class ByteLevelEncoder:
         model = json.loads(definition)
         ids = {bytes(_BYTE_OF[c] for c in token): i for token, i in model["model"]["vocab"].items()
                if all(c in _BYTE_OF for c in token)}
-        for added in model.get("added_tokens", []):
-            ids.pop(added["content"].encode(), None)  # their names in a text are ordinary text
+        # A special token's name in a text stands for that token, as in the `tokenizers` library.
+        special = {added["content"]: added["id"] for added in model.get("added_tokens", [])}
+        for name in special:
+            ids.pop(name.encode(), None)
         merged = [ids.get(bytes(_BYTE_OF[c] for c in "".join(pair if isinstance(pair, list) else pair.split(" "))))
                   for pair in model["model"]["merges"]]
         if model["pre_tokenizer"]["type"] != "ByteLevel" or None in merged or merged != sorted(merged):
             raise ValueError("not a byte-level vocabulary with ids in merge order")
-        self.encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
-        self.width = np.zeros(max(ids.values()) + 1, np.int64)
+        self.encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ids, special_tokens=special)
+        self.width = np.zeros(max(*ids.values(), *special.values()) + 1, np.int64)
         self.width[list(ids.values())] = [len(token) for token in ids]
+        self.width[list(special.values())] = [len(name.encode()) for name in special]
         self._forget()
 
     def _forget(self) -> None:
@@ -111,10 +114,10 @@ class ByteLevelEncoder:
         raw = data.tobytes()
         parts = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
         if apart:
-            ids = [self.encoding.encode_ordinary(p.decode("utf-8", "replace")) for p in parts]
+            ids = [self.encoding.encode(p.decode("utf-8", "replace"), allowed_special="all") for p in parts]
             flat, counts = np.array([x for i in ids for x in i], np.uint32), np.array([len(i) for i in ids])
         else:
-            flat = np.array(self.encoding.encode_ordinary(b"".join(parts).decode("utf-8", "replace")), np.uint32)
+            flat = np.array(self.encoding.encode(b"".join(parts).decode("utf-8", "replace"), allowed_special="all"), np.uint32)
             counts = np.diff(np.searchsorted(np.cumsum(self.width[flat]), np.cumsum(ends - starts)) + 1, prepend=0)
         self._remember(hashes, flat, counts)
 
