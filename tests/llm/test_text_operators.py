@@ -45,7 +45,8 @@ def test_packing_is_gapless_and_whole(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     rows = [(i, " ".join(f"word{j % 97}é" for j in range(n)) + " \n", "s", None) for i, n in enumerate([0, 1, 5, 40, 77, 300, 2000, 33, 8, 500])]
-    rows += [(10, None, "s", None), (3, rows[3][1], "s", None), (None, "日本語 　 don't", "s", None)]
+    rows += [(10, None, "s", None), (3, rows[3][1], "s", None), (None, "日本語 　 don't", "s", None),
+             (11, "a <|endoftext|> b", "s", None), (12, "x<|endoftext|><|endoftext|>  \n<|endoftext|", "s", None)]
     got = packed_sequences(spark.createDataFrame(rows, DOCS), path, capacity=256, shard_pieces=7).collect()
     want = []
     for doc, text, *_ in rows:
@@ -106,6 +107,41 @@ def test_short_repeated_passages_go_whole(spark):
     assert got[100, 3] == "la\nla" and got[101, 2] == "new" and got[102, 0] == "new\nla"
 
 
+def _plain_removal(rows):
+    """Lines that stay of each text: every pair of neighbouring lines but its first occurrence goes."""
+    first, gone = {}, defaultdict(set)
+    for doc, text, *_ in sorted(rows):
+        lines = text.split("\n")
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            if any(x.strip(" ") for x in pair):
+                there = first.setdefault(pair, (doc, i))
+                if there != (doc, i) and not (there[0] == doc and i - there[1] < 2):
+                    gone[doc] |= {i, i + 1}
+    return {doc: "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone[doc]) for doc, text, *_ in rows}
+
+
+def test_removal_equals_a_plain_search(spark):
+    rng = np.random.default_rng(6)
+    passages = [[f"passage {p} line {j}" if rng.random() < 0.9 else "" for j in range(rng.integers(1, 40))] for p in range(12)]
+    rows = []
+    for i in range(120):
+        lines = []
+        for _ in range(rng.integers(1, 5)):
+            p = passages[rng.integers(12)]
+            a = rng.integers(0, len(p))
+            lines += [f"own line {rng.integers(1 << 40)}" for _ in range(rng.integers(0, 6))] + p[a:a + rng.integers(1, 40)]
+        rows.append((i, "\n".join(lines), "s", "x"))
+    got = {r.doc_id: r.text for r in without_repeated_chunks(spark.createDataFrame(rows, DOCS).repartition(5)).collect()}
+    assert got == _plain_removal(rows)
+
+
+def test_removal_keeps_columns_of_any_name(spark):
+    rows = [(i, "one\ntwo\nthree", 1, 2, 3) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int, _key int, marks int")
+    got = without_repeated_chunks(docs)
+    assert got.columns == [*docs.columns, "removed_lines"] and sorted(map(tuple, got.collect())) == [(0, rows[0][1], 1, 2, 3, 0), (1, "", 1, 2, 3, 3)]
+
+
 def test_all_trusted_labels_count(spark):
     labels = spark.range(10_100).selectExpr("id AS doc_id", "1 AS quality", "CAST(NULL AS int) AS toxic")
     assert trusted_documents(labels).count() == 10_100
