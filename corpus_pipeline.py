@@ -40,16 +40,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are linked by a number of their own, so missing and repeated ids do no harm.
     The numbers are written first, as they could differ when rows are read again.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    firsts = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
-    return rows.join(firsts.select("first._row"), "_row", "left_semi").select(docs.columns)
+    # The columns travel in one of their own, so that no name clashes with the number.
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    found = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    firsts = rows.select("row", "doc.doc_id").join(found, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return rows.join(firsts.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often and in the order that training reads them."""
-    return training_order(docs)
+    used = ["doc_id", "source", "text"]
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c not in used]).alias("others")
+    mixed = training_order(docs.select(*used, others))
+    return mixed.select(*[F.col(c) if c in used else F.col("others").getField(c).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
