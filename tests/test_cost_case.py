@@ -76,6 +76,21 @@ def test_billed_total(spark, case_dir):
     assert _total(billing.daily_billing(spark, case_dir), "PreTaxCost") == pytest.approx(8.93)
 
 
+def test_what_the_bill_leaves_unallocated(spark, case_dir):
+    out = {(r.UsageDate, r.ResourceName, r.Meter_cleaned): (r.billed, r.allocated, r.unallocated) for r in billing.unallocated_bill(spark, case_dir).collect()}
+    want = {(D1, "capa", "biusagecu"): (2.36, 0.6666, 1.6934), (D1, "capa", "lakedatastored"): (0.07, 0.07, 0.0), (D1, "capa", "orphanmeter"): (5.0, 0.0, 5.0),
+            (D1, "capb", "sparkusagecu"): (1.5, 1.25, 0.25), (D2, "capa", "biusagecu"): (0.0, 0.0, 0.0)}
+    assert set(out) == set(want) and all(out[k] == pytest.approx(want[k], abs=1e-9) for k in want)
+    covered = {r.ResourceName: (r.billed, r.allocated, r.coverage) for r in billing.allocation_coverage(spark, case_dir).collect()}
+    assert covered["capa"] == pytest.approx((7.43, 0.7366, 0.7366 / 7.43)) and covered["capb"] == pytest.approx((1.5, 1.25, 1.25 / 1.5))
+
+
+def test_monthly_rates(spark, case_dir):
+    out = {(r.ResourceName, r.Meter_cleaned): (r.days, r.min_rate, r.max_rate, r.mean_rate, r.rate_changes)
+           for r in billing.meter_rate_summary(spark, case_dir).collect()}
+    assert out[("capa", "biusagecu")] == pytest.approx((1, 2 / 9, 2 / 9, 2 / 9, 0)) and len(out) == 4
+
+
 def test_usage_slices_add_up(spark, case_dir):
     total = _total(costs.compute_cost(spark, case_dir), "compute_cost")
     for query, col in ((costs.compute_cost_by_day, "compute_cost"), (costs.compute_cost_by_item_kind, "compute_cost"),
