@@ -58,6 +58,15 @@ def _edges_within(rows: DataFrame, kind, threshold) -> DataFrame:
             .mapInArrow(link, f"src {node_type.simpleString()}, dst {node_type.simpleString()}"))
 
 
+def shared_keys(rows: DataFrame, node: str) -> DataFrame:
+    """(task_key, node) for keys that several nodes have; of keys with the same nodes, one is enough.
+
+    Counts are joined back, so that no task holds all nodes of a common key.
+    """
+    keys = rows.groupBy("task_key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64(node)).alias("list")).filter("members > 1")
+    return rows.join(keys.groupBy("members", "list").agg(F.min("task_key").alias("task_key")), "task_key").select("task_key", node)
+
+
 def linked_nodes(rows: DataFrame, kind, threshold, block: int) -> DataFrame:
     """(node, cluster) for all nodes that link with another under some `task_key`; links may chain.
 

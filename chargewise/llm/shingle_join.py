@@ -6,10 +6,11 @@ shingles come first in that order, so few documents meet.
 
 1. Documents with equal prefixes and set sizes form one group.  Only groups are
    listed under their prefix shingles, so copies cost nothing more.
-2. Shingles that several groups share bring those groups' distinct sets together.
-   A parity bitmap bounds the size of each pair's difference from below and
-   rules pairs out without their texts.  What remains falls into families.
-3. Within a family the sets themselves are compared, each read once.
+2. Groups meet under a prefix shingle that they share, but only those whose set
+   sizes allow the similarity.  Groups that meet no other are done.
+3. The others are expanded to their distinct sets.  A parity bitmap bounds the size of each
+   pair's difference from below and rules pairs out without their texts.  What remains falls into families.
+4. Within a family the sets themselves are compared, each read once.
 
 No step lists the pairs of a group: a set that has found its cluster is not
 compared with that cluster again.
@@ -18,6 +19,7 @@ compared with that cluster again.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewise.llm.clusters import BLOCK_MEMBERS, linked_nodes
+from chargewise.llm.clusters import BLOCK_MEMBERS, linked_nodes, shared_keys
 from chargewise.llm.tables import saved
 from chargewise.llm.text_arrays import shingle_sets
 
@@ -167,6 +169,18 @@ def _sets_of(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return read
 
 
+def groups_of_like_size(met: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """(task_key, group) of groups that meet under a shingle, under a key for each range of set sizes.
+
+    Similar sets differ in size by a factor of 100 / percent at most.  Ranges are that wide, and a
+    group is in its own and the next, so two such groups meet in one of them.
+    """
+    width = 1.0001 * max(math.log(100 / percent), 1e-9)  # a little wider, since logarithms are rounded
+    own = F.floor(F.log("n_shingles") / F.lit(width))
+    ranged = met.join(sizes, "group").select("group", "task_key", F.explode(F.array(own, own + 1)).alias("range"))
+    return shared_keys(saved(ranged.select(F.xxhash64("task_key", "range").alias("task_key"), "group"), "groups-of-like-size"), "group")
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block: int = BLOCK_MEMBERS) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of percent / 100 or more.
 
@@ -188,13 +202,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block:
     full = signed.filter("n_shingles > 0")
     sets = full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *[
         F.first(c).alias(c) for c in ("group_key", "n_shingles", "bits")])
-    # Each shingle that several groups list brings them together; of shingles with the same groups, one is enough.
-    # Counts are joined back, so that no task holds all groups of a common shingle.
+    sets = sets.withColumn("group", F.xxhash64("group_key"))
     listed = full.groupBy("group_key").agg(F.first("prefix").alias("prefix")).select(
         F.xxhash64("group_key").alias("group"), F.explode("prefix").alias("task_key"))
-    lists = listed.groupBy("task_key").agg(F.count("*").alias("members"), F.bit_xor("group").alias("list")).filter("members > 1")
-    shared = listed.join(lists.groupBy("members", "list").agg(F.min("task_key").alias("task_key")), "task_key").select("task_key", "group")
-    sets = sets.withColumn("group", F.xxhash64("group_key"))
+    shared = groups_of_like_size(shared_keys(listed, "group"), sets.select("group", "n_shingles").distinct(), percent)
     alike = sets.groupBy("group").count().filter("count > 1").select("group")
     own = sets.join(alike, "group").select(F.col("group").alias("task_key"), "set_key", "n_shingles", "bits")
     candidates = saved(shared.join(sets, "group").select(own.columns).unionByName(own), "shingle-candidates")
