@@ -4,11 +4,13 @@ In each table a vector is projected at random to eight dimensions, twice, and
 each part is decoded to the nearest point of the E8 lattice; the two points are its
 cell.  Vectors that meet in a cell, or in a neighbouring one, are compared by
 cosine.  Links join vectors to components, and within a component every pair
-is compared once more, in blocks, to count each vector's links.
+is compared once more, in blocks, to count each vector's links.  Equal vectors
+are one throughout, with the number of its copies.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewise.llm.clusters import BLOCK_MEMBERS, linked_nodes
+from chargewise.llm.clusters import BLOCK_MEMBERS, linked_nodes, shared_keys
 from chargewise.llm.tables import key_runs, saved
 from chargewise.llm.text_arrays import mix
 
@@ -108,7 +110,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, tables: int = TABLES,
     n_links counts the other vectors linked directly, component_id is the smallest
     vec_id that links reach, and kept marks the row that bears it.  A vector without a
     direction (see unit_vectors) stays alone.  Rows that repeat an id with the same vector
-    link with each other.  A component of m vectors takes (m / block)^2 / 2 blocks of products.
+    link with each other.  A component of m different vectors takes (m / block)^2 / 2 blocks of products.
     """
     id_type = vectors.schema["vec_id"].dataType.simpleString()
 
@@ -119,48 +121,53 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, tables: int = TABLES,
                 sound, rows = unit_vectors(part.column("embedding"))
                 found: list = [None] * part.num_rows
                 units: list = [None] * part.num_rows
+                nodes: list = [None] * part.num_rows
                 for size in {len(r) for r in rows}:
                     own = [k for k, r in enumerate(rows) if len(r) == size]
                     for k, cells in zip(own, cell_keys(np.stack([rows[k] for k in own]), tables, scale)):
                         found[sound[k]], units[sound[k]] = cells ^ size, rows[k].tobytes()
-                yield pa.RecordBatch.from_arrays([part.column("vec_id"), pa.array(units, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
-                                                 ["vec_id", "unit", "cells"])
-
-    hashed = saved(vectors.select("vec_id", "embedding").mapInArrow(keys, f"vec_id {id_type}, unit binary, cells array<long>")
-                   .withColumn("node", F.monotonically_increasing_id()), "vector-cells")
-    units = hashed.select("node", "vec_id", "unit")
-    met = hashed.filter("unit is not null").select("node", F.explode(F.array_distinct("cells")).alias("task_key"))
-    # Of cells with the same vectors, one is enough; counts are joined back, so that no task holds a whole cell.
-    cells = met.groupBy("task_key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("list")).filter("members > 1")
-    met = met.join(cells.groupBy("members", "list").agg(F.min("task_key").alias("task_key")), "task_key").select("task_key", "node")
-    found = linked_nodes(saved(met.join(units.drop("vec_id"), "node"), "vector-candidates"), _Directions, least, block)
-
-    within = units.join(found, "node")
+                        nodes[sound[k]] = hashlib.blake2b(units[sound[k]], digest_size=16).digest()
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("vec_id"), pa.array(nodes, pa.binary()), pa.array(units, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
+                    ["vec_id", "node", "unit", "cells"])
+
+    hashed = saved(vectors.select("vec_id", "embedding").mapInArrow(
+        keys, f"vec_id {id_type}, node binary, unit binary, cells array<long>"), "vector-cells")
+    different = saved(hashed.filter("node is not null").groupBy("node").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("unit").alias("unit"), F.first("cells").alias("cells")), "vectors")
+    met = shared_keys(different.select("node", F.explode(F.array_distinct("cells")).alias("task_key")), "node")
+    found = linked_nodes(saved(met.join(different.select("node", "unit"), "node"), "vector-candidates"), _Directions, least, block)
+
+    within = different.select("node", "copies", "unit").join(found, "node")
     sizes = within.groupBy("cluster").agg(F.count("*").alias("members"))
     parts = F.ceil(F.col("members") / F.lit(block)).cast("int")
     placed = within.join(sizes, "cluster").withColumns({"parts": parts, "own": F.pmod(F.xxhash64("node"), parts).cast("int")})
     # Each pair of parts meets once; a vector goes to the pairs that its part belongs to.
     dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        F.col("cluster").alias("task_key"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "unit")
+        F.col("cluster").alias("task_key"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "copies", "unit")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in key_runs(batches, ["task_key", "low", "high"]):
             x = np.stack([np.frombuffer(b) for b in run.column("unit").to_pylist()])
-            own, low, high = (run.column(c).to_numpy() for c in ("own", "low", "high"))
+            own, low, high, copies = (run.column(c).to_numpy() for c in ("own", "low", "high", "copies"))
             a = np.flatnonzero(own == low)
             b = a if low[0] == high[0] else np.flatnonzero(own == high)
             near = x[a] @ x[b].T >= least
             links = np.zeros(len(x), np.int64)
-            links[a] += near.sum(axis=1)
             if low[0] == high[0]:
-                links -= np.diag(near)
+                np.fill_diagonal(near, True)
+                links[a] = near @ copies[a] - 1
             else:
-                links[b] += near.sum(axis=0)
+                links[a] = near @ copies[b]
+                links[b] = copies[a] @ near
             yield pa.RecordBatch.from_arrays([run.column("node").combine_chunks(), pa.array(links)], ["node", "links"])
 
     links = (dealt.repartition("task_key", "low", "high").sortWithinPartitions("task_key", "low", "high")
-             .mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links")))
-    named = within.select("node", "cluster").join(within.groupBy("cluster").agg(F.min("vec_id").alias("least_id")), "cluster").select("node", "least_id")
-    out = units.drop("unit").join(links, "node", "left").join(named, "node", "left").select(
+             .mapInArrow(count, "node binary, links long").groupBy("node").agg(F.sum("links").alias("links")))
+    # A vector that links with no different one is a component of its copies.
+    owners = different.select("node", "vec_id", "copies").join(found, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    named = (owners.join(owners.groupBy("cluster").agg(F.min("vec_id").alias("least_id")), "cluster").join(links, "node", "left")
+             .select("node", "least_id", F.coalesce("links", F.col("copies") - 1).alias("links")))
+    out = hashed.select("vec_id", "node").join(named, "node", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("least_id", "vec_id").alias("component_id"))
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

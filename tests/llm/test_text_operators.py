@@ -179,11 +179,12 @@ def test_chat_reads_back(spark):
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     x = rng.standard_normal((40, 32))
-    x = np.concatenate([x, x[:20] + 0.1 * rng.standard_normal((20, 32)), x[:1] + 0.1 * rng.standard_normal((30, 32))])
+    x = np.concatenate([x, x[:20] + 0.1 * rng.standard_normal((20, 32)), x[:1] + 0.1 * rng.standard_normal((30, 32)), x[[0] * 12 + [39] * 9]])
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(200, None), (201, [0.0] * 32), (202, [float("nan")] * 32), (203, [None] * 32)]
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.9
     for block in (2000, 8):
         got = {r.vec_id: r for r in linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), block=block).collect()}
         assert all(got[i].n_links == near[i].sum() - 1 for i in range(len(x)))
-        assert got[45].component_id == 5 and got[200].kept and got[203].n_links == 0
+        assert got[45].component_id == 5 and got[110].component_id == 39 and got[110].n_links == 9
+        assert got[200].kept and got[203].n_links == 0
