@@ -6,9 +6,11 @@ schema, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargewise import schemas
 from chargewise.sources.store import located
@@ -55,3 +57,20 @@ def union_tables(*frames: DataFrame) -> DataFrame:
     """Stack tables by column name; duplicates stay and missing columns are NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
+
+
+def read_exports(spark: SparkSession, paths: Iterable[str], name: str) -> DataFrame:
+    """Rows that a metering model exported to several Parquet folders, as landing table `name`.
+
+    Headers such as 'Capacities[Capacity Name]' become the table's own.  Exports of
+    different versions stack by column name: a column that an export lacks is
+    null there, one that the table lacks is dropped, and values that don't fit their declared type are null.
+    """
+    schema = schemas.RAW[name]
+
+    def typed(path: str) -> DataFrame:
+        df = clean_headers(spark.read.parquet(path), drop_spaces=True)
+        # Before stacking: the union of a string and a number column would fail at a string that is no number.
+        return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema if f.name in df.columns])
+
+    return union_tables(spark.createDataFrame([], schema), *[typed(path) for path in paths])

@@ -105,6 +105,20 @@ def test_orphans_reported(spark, case_dir):
     assert ("billing_meters", "orphan", "orphanmeter") in rows
 
 
+def test_facts_side_by_side(spark, case_dir):
+    out = {(r.Date, r.capacityId, r.CapacityName): (r.cu_hours, r.static_gb, r.billed_cost) for r in model_queries.drill_across(spark, case_dir).collect()}
+    want = {(D1, "C1", "capa"): (4.0, 90.0, 7.43), (D1, "C2", "capb"): (5.0, None, 1.5), (D2, "C1", "capa"): (1.0, None, 0.0)}
+    assert set(out) == set(want) and all(out[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_operations_select_billing_lines(spark, case_dir):
+    chosen = lambda *ops: sorted((r.UsageDate, r.ResourceName, r.ResourceGuid, r.PreTaxCost)
+                                 for r in model_queries.cross_filter_operations(spark, case_dir, ops).collect())
+    assert chosen("Notebook Run") == [(D1, "capb", "g3", 1.5)]
+    assert chosen("report view", "REPORT-VIEW") == [(D1, "capa", "g1", 0.36), (D1, "capa", "g2", 2.0), (D2, "capa", "g1", 0.0)]
+    assert chosen("Mystery Op") == []
+
+
 def test_a_lower_rate_line_changes_no_cost(spark, case_dir, tmp_path):
     from chargewise.sources.extracts import Tables
     from tests.builders import billing_line

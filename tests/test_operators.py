@@ -17,7 +17,7 @@ from chargewise.plans.model import Model
 from chargewise.plans.model_queries import summarize, summarize_model
 
 from chargewise.sources.calendar import calendar
-from chargewise.sources.extracts import clean_headers, union_tables
+from chargewise.sources.extracts import clean_headers, read_exports, union_tables
 
 
 def test_clean_headers(spark):
@@ -34,6 +34,15 @@ def test_union_tables_by_name(spark):
     assert got == sorted([("op", "m", None), (None, "m2", "x"), (None, "m2", "x")], key=str)
 
 
+def test_exports_of_two_versions_stack(spark, scratch):
+    # Made-up exports; the second has an unknown column and a state that isn't a number.
+    spark.createDataFrame([("C1", "capa", 1)], "`Capacities[capacity Id]` string, `Capacities[Capacity Name]` string, `[state]` int").write.parquet(f"{scratch}/a")
+    spark.createDataFrame([("C2", "?", 5)], "`Capacities[capacityId]` string, `Capacities[state]` string, `[more]` int").write.parquet(f"{scratch}/b")
+    got = read_exports(spark, [f"{scratch}/a", f"{scratch}/b"], "capacity_extract")
+    assert got.schema == schemas.CAPACITY_EXTRACT
+    assert sorted((r.capacityId, r.CapacityName, r.state) for r in got.collect()) == [("C1", "capa", 1), ("C2", None, None)]
+
+
 def test_calendar_and_join(spark):
     cal = calendar(spark, dt.date(2025, 1, 1), 365)
     assert cal.count() == 365 and cal.agg(F.max("Date")).first()[0] == dt.date(2025, 12, 31)
