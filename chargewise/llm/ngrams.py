@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargewise.llm.text_arrays import LOWER, text_blocks
+from chargewise.llm.text_arrays import BLOCK_BYTES, LOWER, text_blocks
 
 SLOTS = 1 << 15
 # Texts counted at once; bounds the memory that short texts take.
@@ -30,24 +30,51 @@ def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes, total[offsets]
 
 
+def _parts(data: np.ndarray, offsets: np.ndarray, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Code points, the texts' first indexes among them, and how many of them were in the part before.
+
+    A block of several texts is one part.  A text longer than a block comes in parts
+    of a block's size, each led by the last `overlap` characters before it.
+    """
+    if len(offsets) > 2 or len(data) <= BLOCK_BYTES:
+        yield *characters(data, offsets), 0
+        return
+    before = np.zeros(0, np.uint32)
+    lo = 0
+    while lo < len(data):
+        hi = min(lo + BLOCK_BYTES, len(data))
+        while hi < len(data) and data[hi] & 0xC0 == 0x80:  # not within a character
+            hi += 1
+        codes = np.concatenate([before, characters(data[lo:hi], np.array([0, hi - lo]))[0]])
+        yield codes, np.array([0, len(codes)]), len(before)
+        before = codes[max(len(codes) - overlap, 0):]
+        lo = hi
+
+
 def ngram_counts(texts: pa.Array, sizes: Sequence[int], fold_case: bool = True) -> Iterator[np.ndarray]:
-    """For runs of texts, how often n-grams of each text fall on each slot: a row a text."""
+    """For runs of texts, how often n-grams of each text fall on each slot: a row a text.
+
+    Memory is bounded at any length of text, but for the text itself.
+    """
     for lo, hi, data, offsets in text_blocks(texts, most=_TEXTS):
-        codes, first = characters(LOWER[data] if fold_case else data, offsets)
-        text = np.repeat(np.arange(hi - lo, dtype=np.int64) * SLOTS, np.diff(first))
         total = np.zeros((hi - lo) * SLOTS, np.int64)
-        for size in sizes:
-            if len(codes) < size:
-                continue
-            h = np.full(len(codes) - size + 1, size * 0x632BE5AB & 0xFFFFFFFF, np.uint32)
-            for k in range(size):
-                h += (codes[k:len(codes) - size + 1 + k] + np.uint32(1)) * _FACTORS[k]
-                h ^= h >> np.uint32(15)
-                h *= np.uint32(0x2C1B3C6D)
-            slot = text[:len(h)] + (h >> np.uint32(17))
-            if size > 1:
-                slot = slot[text[:len(h)] == text[size - 1:]]
-            total += np.bincount(slot, minlength=len(total))
+        for codes, first, known in _parts(LOWER[data] if fold_case else data, offsets, max(sizes) - 1):
+            text = np.repeat(np.arange(hi - lo, dtype=np.int64) * SLOTS, np.diff(first))
+            for size in sizes:
+                start = max(known - size + 1, 0)  # n-grams before it ended in the part before
+                grams = len(codes) - size + 1 - start
+                if grams <= 0:
+                    continue
+                h = np.full(grams, size * 0x632BE5AB & 0xFFFFFFFF, np.uint32)
+                for k in range(size):
+                    h += (codes[start + k:start + k + grams] + np.uint32(1)) * _FACTORS[k]
+                    h ^= h >> np.uint32(15)
+                    h *= np.uint32(0x2C1B3C6D)
+                own = text[start:start + grams]
+                slot = own + (h >> np.uint32(17))
+                if size > 1:
+                    slot = slot[own == text[start + size - 1:]]
+                total += np.bincount(slot, minlength=len(total))
         yield total.reshape(hi - lo, SLOTS).astype(np.float32)
 
 

@@ -1,9 +1,11 @@
 """Learned operators against plain versions on small data; all texts are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chargewise.llm import ngrams
 from chargewise.llm.language_id import fit_language_model, predict_languages
 from chargewise.llm.neighbour_quality import SIZES, fit_neighbours, predict_quality
 from chargewise.llm.ngrams import SLOTS, ngram_counts
@@ -77,3 +79,14 @@ def test_rows_of_given_ids(spark):
     ids = spark.range(5000).filter("id % 3 = 1").selectExpr("id * 977 AS doc_id").union(spark.sql("SELECT 5L")).union(spark.sql("SELECT 977L"))
     assert sorted(r.text for r in among(docs.drop("_slot"), ids).collect()) == list(range(1, 5000, 3))
     assert among(docs.drop("_slot"), ids.filter(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("part", [1, 2, 7, 64])
+def test_long_texts_are_counted_in_parts(monkeypatch, part):
+    texts = pa.array(["Schön 水 été 🙂 the WATER " * 9, "é", "", None, "ab"])
+    sizes = (1, 2, 3, 4)
+    whole = [np.concatenate(list(ngram_counts(texts.slice(i, 1), sizes))) for i in range(len(texts))]
+    monkeypatch.setattr(ngrams, "BLOCK_BYTES", part)
+    assert all((np.concatenate(list(ngram_counts(texts.slice(i, 1), sizes))) == whole[i]).all() for i in range(len(texts)))
+    characters = len(texts[0].as_py())
+    assert whole[0].sum() == sum(characters - size + 1 for size in sizes)
