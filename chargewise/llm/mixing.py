@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from chargewise.llm.tables import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Each source's documents are dealt over so many slices, so that no window holds a whole source:
-# one of 30 TB has some 2 GB a slice, which a task sorts on disk.
-SLICES = 1 << 14
+# Each source's documents are dealt over so many slices, so that no window holds a whole source.
+# The table of slices stays small enough to broadcast; a larger one costs another shuffle of all texts.
+SLICES = 1024
 
 
 def word_count(text: Column) -> Column:
