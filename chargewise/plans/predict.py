@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 from chargewise.operators.mapping import meter_links
 from chargewise.plans.model import Model
+from chargewise.sources import store
+
+
+def operation_totals(usage: DataFrame) -> DataFrame:
+    """CU and fact rows per operation spelling and item kind: all that features and totals need of usage."""
+    return usage.groupBy("OperationName_cleaned", "OperationName", "ItemKind").agg(
+        F.sum("sum_CU").alias("cu_seconds"), F.count(F.lit(1)).alias("fact_rows"))
 
 
 def operation_features(usage: DataFrame) -> DataFrame:
@@ -74,16 +81,20 @@ def predict(features: DataFrame, counts: DataFrame, meters: DataFrame) -> DataFr
 
 
 def predict_unmapped_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Suggested billing meter for each unmapped usage operation, with confidence and its CU."""
+    """Suggested billing meter for each unmapped usage operation, with confidence and its CU.
+
+    The usage fact is built once and kept as a small table of totals, which training,
+    prediction and the CU read.
+    """
     m = Model(spark, tables_dir)
-    feats = operation_features(m.usage)
+    totals = store.kept(spark, operation_totals(m.usage), "operation_totals")
+    feats = operation_features(totals)
     labels = meter_links(m.mapping).select(F.col("operation_cleaned").alias("OperationName_cleaned"),
                                            "billing_meter_cleaned")
     counts, meters = train(feats, labels)
     unmapped = feats.join(labels.select("OperationName_cleaned").distinct(), "OperationName_cleaned", "left_anti")
     guess = predict(unmapped, counts, meters)
-    cu = m.usage.groupBy("OperationName_cleaned").agg(F.sum("sum_CU").alias("cu_seconds"),
-                                                      F.count(F.lit(1)).alias("fact_rows"))
+    cu = totals.groupBy("OperationName_cleaned").agg(*[F.sum(c).alias(c) for c in ("cu_seconds", "fact_rows")])
     return (guess.join(m.meter_spellings.withColumnRenamed("billing_meter_cleaned", "suggested_meter_cleaned"),
                        "suggested_meter_cleaned", "left")
             .withColumnRenamed("billing_meter", "suggested_meter")

@@ -43,6 +43,13 @@ def new_store(spark: SparkSession, label: str) -> str:
     return path
 
 
+def kept(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """The rows of df, written as a table of this run: plans that read them several times don't compute them again."""
+    path = f"{new_store(spark, 'kept')}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Scan a stored table by path; None when it is missing.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from chargewise.plans.predict import operation_features, predict, train
+from chargewise.plans.predict import operation_features, predict, predict_unmapped_meters, train
 
 
 def test_held_out_accuracy(spark):
@@ -32,3 +32,8 @@ def test_held_out_accuracy(spark):
     accuracy = sum(r.suggested_meter_cleaned == r.billing_meter_cleaned for r in scored) / len(scored)
     assert accuracy >= 0.8
     assert all(0 < r.confidence <= 1 for r in scored)
+
+
+def test_suggestions_read_usage_once(spark, sf_dir):
+    # Usage is reduced to totals first; what follows reads only these.
+    assert not [f for f in predict_unmapped_meters(spark, sf_dir).inputFiles() if "usage_extract" in f]
