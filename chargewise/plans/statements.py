@@ -10,6 +10,7 @@ from chargewise.functions import composite_key, normalize_key, utc_time
 from chargewise.operators import facts, mapping, pricing, rates, snapshots
 from chargewise.plans.costs import workspace_chargeback_monthly
 from chargewise.plans.model import Model
+from chargewise.sources import store
 
 CLOSING_DELAY_DAYS = 3
 CENTS = 4
@@ -90,11 +91,12 @@ def cost_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     usage_effect prices the change in hours at the old price, price_effect the change in price
     at the new hours.  A month without cost counts as 0 beside its neighbours, and the change is then all use.
     Every month's sums are counted once as its own and once as the next month's previous ones, which needs no self-join.
+    They are kept as a small table, so usage is priced once.
     """
     priced = pricing.with_month(Model(spark, tables_dir).compute_contributions()).filter("contribution is not null")
     key = ["CapacityName", "billing_meter_cleaned"]
-    sums = priced.groupBy(*key, (F.col("Year") * 12 + F.col("Month") - 1).alias("month")).agg(
-        F.sum("contribution").alias("cost"), (F.sum("amount") / pricing.SECONDS_PER_HOUR).alias("hours"))
+    sums = store.kept(spark, priced.groupBy(*key, (F.col("Year") * 12 + F.col("Month") - 1).alias("month")).agg(
+        F.sum("contribution").alias("cost"), (F.sum("amount") / pricing.SECONDS_PER_HOUR).alias("hours")), "monthly_sums")
     none = F.lit(0.0)
     own = sums.select(*key, "month", "cost", "hours", none.alias("previous_cost"), none.alias("previous_hours"))
     next_ = sums.select(*key, (F.col("month") + 1).alias("month"), none.alias("cost"), none.alias("hours"),

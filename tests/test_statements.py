@@ -177,3 +177,8 @@ def test_rolling_items_come_from_merged_summaries(spark, scratch):
         for span, got in ((1, r.items_1d), (7, r.items_7d), (28, r.items_28d)):
             exact = len({i for i, d in used if day - span < d.day <= day and int(i[1:]) % 2 == (cap == "C1")})
             assert abs(got - exact) <= max(0.05 * exact, 1 if exact < 20 else 0)
+
+
+def test_cost_change_drivers_price_usage_once(spark, sf_dir):
+    # Months are compared on their kept sums, not on usage priced again.
+    assert not [f for f in statements.cost_change_drivers(spark, sf_dir).inputFiles() if "usage_extract" in f]
