@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chargewise import schemas
 from chargewise.functions import composite_key, normalize_key, parse_day, path_segment, unit_rate
+from chargewise.sources import store
 
 CAPACITY_RESOURCE_TYPE = "example.analytics/capacities"
 RESOURCE_NAME_SEGMENT = 8
@@ -31,7 +32,11 @@ def usage_item_days(usage: DataFrame, items: DataFrame) -> DataFrame:
     aggregation collapses copies before the shuffle), a partial aggregate
     to one row per item-day-operation, then the join with items.
     """
-    windows = usage.select(*schemas.USAGE_WINDOW).dropDuplicates()
+    return distinct_item_days(usage.select(*schemas.USAGE_WINDOW).dropDuplicates(), items)
+
+
+def distinct_item_days(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """usage_item_days of metering windows that hold no repeats."""
     per_item = (windows.groupBy("ItemId", F.to_date("Date").alias("Date"), "OperationName")
                 .agg(F.sum("sum_CU").alias("sum_CU"), F.sum("sum_duration").alias("sum_duration")))
     return with_item_attributes(_both_null_dropped(per_item, "sum_CU", "sum_duration"), items)
@@ -46,16 +51,19 @@ def with_item_attributes(per_item: DataFrame, items: DataFrame) -> DataFrame:
     })
 
 
-def usage_fact(usage: DataFrame, items: DataFrame) -> DataFrame:
+def usage_fact(usage: DataFrame, items: DataFrame, days: int = 0) -> DataFrame:
     """Usage fact: CU and duration per item attributes, day and operation.
 
     usage: raw usage_extract rows; items: item_extract.  Rows equal in
     (ItemId, Date, OperationName, sum_CU, sum_duration) count once; items
-    sharing workspace, kind and name merge.
+    sharing workspace, kind and name merge.  With the number of days given, the
+    rows come dealt by day, ready for a day-partitioned write.
     """
-    joined = usage_item_days(usage, items)
-    fact = (joined.groupBy(*schemas.USAGE_KEY)
-            .agg(F.sum("sum_CU").alias("sum_CU"), F.sum("sum_duration").alias("sum_duration")))
+    joined, sums = usage_item_days(usage, items), ["sum_CU", "sum_duration"]
+    if days:
+        fact = store.summed_by_day(joined.select(*schemas.USAGE_KEY, *sums), sums, "Date", days)
+    else:
+        fact = joined.groupBy(*schemas.USAGE_KEY).agg(*[F.sum(c).alias(c) for c in sums])
     return _both_null_dropped(fact, "sum_CU", "sum_duration").select(
         *schemas.USAGE_KEY[:-1], "OperationName", "sum_CU", "sum_duration",
         normalize_key("OperationName").alias("OperationName_cleaned"),

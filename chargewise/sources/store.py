@@ -7,6 +7,7 @@ day filter prunes partitions and a reload can replace single days.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -141,15 +142,29 @@ def by_day(df: DataFrame, day_col: str) -> DataFrame:
     return df.hint("rebalance", day_col)
 
 
-def append_fact(spark: SparkSession, df: DataFrame, path: str, day_col: str, check_schema: bool = True) -> None:
+def summed_by_day(df: DataFrame, sums: list[str], day_col: str, days: int) -> DataFrame:
+    """`sums` added up per key, all other columns, with rows dealt by day for a day-partitioned write.
+
+    One shuffle serves the sums and the write.  Each day is cut into shares of its keys, so that `days` days
+    make about four shares a task: heavy days spread over tasks, and a day gets a few files.
+    """
+    keys = [c for c in df.columns if c not in sums]
+    shares = math.ceil(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) / max(days, 1))
+    dealt = df.withColumn("_share", F.pmod(F.xxhash64(*keys), F.lit(shares))).repartition(day_col, "_share")
+    return dealt.groupBy(*keys, "_share").agg(*[F.sum(c).alias(c) for c in sums]).drop("_share")
+
+
+def append_fact(spark: SparkSession, df: DataFrame, path: str, day_col: str, check_schema: bool = True,
+                dealt: bool = False) -> None:
     """Append rows partitioned by day; added columns are allowed, changed types are not.
 
     check_schema=False skips reading the existing footers, for tables whose
     schema this library alone writes (streaming state written every batch).
+    dealt=True takes rows that are dealt by day already.
     """
     if check_schema:
         _check_append(spark, df, path)
-    by_day(df, day_col).write.mode("append").partitionBy(day_col).parquet(path)
+    (df if dealt else by_day(df, day_col)).write.mode("append").partitionBy(day_col).parquet(path)
 
 
 def append_if_nonempty(spark: SparkSession, df: DataFrame, path: str, day_col: str) -> int:
@@ -162,16 +177,17 @@ def append_if_nonempty(spark: SparkSession, df: DataFrame, path: str, day_col: s
 
 
 def replace_days(spark: SparkSession, df: DataFrame, path: str, day_col: str, check_schema: bool = True,
-                 days=()) -> None:
+                 days=(), dealt: bool = False) -> None:
     """Overwrite the day partitions present in df and those listed in days; other days stay.
 
     A listed day without rows ends up as a partition without rows, marked as such.
     The days written are noted while rows are written, one value a day.
+    dealt=True takes rows that are dealt by day already.
     """
     if check_schema:
         _check_append(spark, df, path)
     written = Observation()
-    (by_day(df, day_col).observe(written, F.collect_set(day_col).alias("days")).write.mode("overwrite")
+    ((df if dealt else by_day(df, day_col)).observe(written, F.collect_set(day_col).alias("days")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))
     if days:
         nothing = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != day_col]))

@@ -67,32 +67,33 @@ class FactStream:
 
 
 def add_to_days(spark: SparkSession, fs: FactStream, new: DataFrame, schema, sums: list[str], epoch_id: int) -> list:
-    """Add a micro-batch's fact rows to the stored ones of their days; returns those days.
+    """Add a micro-batch's rows to the stored fact of their days; returns those days.
 
-    new has the fact's columns and a row for each of its keys.  It is written first, so the batch is computed once.
+    new has the fact's columns; rows of one key add up.  It is written first, so the batch is computed once.
     """
     new.write.mode("overwrite").parquet(fs.changes)
     new = spark.read.schema(new.schema).parquet(fs.changes)
     days = _days(new, "Date")
     stored = store.read_table(spark, fs.fact, T.StructType([*schema.fields, T.StructField("epoch", T.LongType())]))
+    if not days:
+        return days
     rows = new
-    if stored is not None and days:
+    if stored is not None:
         stored = stored.filter(F.col("Date").isin(days))
         finished = _days(stored.filter(F.col("epoch") == epoch_id), "Date")
         rows = stored.drop("epoch").unionByName(new).filter(~F.col("Date").isin(finished))
-    keys = [c for c in new.columns if c not in sums]
-    added = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-    if days:
-        store.replace_days(spark, added, fs.fact, "Date", check_schema=False)
+    added = store.summed_by_day(rows, sums, "Date", len(days)).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+    store.replace_days(spark, added, fs.fact, "Date", check_schema=False, dealt=True)
     return days
 
 
 # Usage --------------------------------------------------------------------
 
 def usage_batch_handler(spark: SparkSession, fs: FactStream, items: DataFrame, on_days=None):
-    """Handles micro-batches of metering windows that no earlier batch held."""
+    """Handles micro-batches of distinct metering windows that no earlier batch held."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        days = add_to_days(spark, fs, facts.usage_fact(batch, items), schemas.USAGE_FACT, ["sum_CU", "sum_duration"], epoch_id)
+        new = facts.distinct_item_days(batch, items).select(*schemas.USAGE_FACT.fieldNames())
+        days = add_to_days(spark, fs, new, schemas.USAGE_FACT, ["sum_CU", "sum_duration"], epoch_id)
         if on_days is not None:
             on_days(days)
     return handle

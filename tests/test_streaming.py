@@ -76,6 +76,19 @@ def test_a_replayed_batch_changes_nothing(spark, scratch):
     assert stored() == {days[0]: 11.0, days[1]: 15.0}
 
 
+def test_a_batch_is_shuffled_once_for_its_sums_and_its_write(spark, monkeypatch, scratch):
+    written = []
+    monkeypatch.setattr(ingest.store, "by_day", lambda df, day_col: written.append(day_col) or df)
+    items = spark.createDataFrame([("i1", "ws", "Report", "r", "C1", "W1"), ("i2", "ws", "Report", "r", "C1", "W1")], schemas.ITEM_EXTRACT)
+    fs = ingest.FactStream(spark, scratch, "usage")
+    day = dt.date(2025, 3, 1)
+    rows = spark.createDataFrame([usage(i, day, "Report View", 2.0) for i in ("i1", "i2")], schemas.USAGE_EXTRACT)
+    ingest.usage_batch_handler(spark, fs, items)(rows.select(*schemas.USAGE_WINDOW), 0)
+    # Items of one name merge, and the rows aren't dealt by day a second time.
+    assert [(r.Date, r.sum_CU) for r in spark.read.schema(schemas.USAGE_FACT).parquet(fs.fact).collect()] == [(day, 4.0)]
+    assert written == []
+
+
 def test_billing_stream_replaces_earlier_pulls(spark, scratch):
     folder = scratch + "/in"
     early, late = dt.datetime(2025, 3, 2, tzinfo=UTC), dt.datetime(2025, 3, 3, tzinfo=UTC)
