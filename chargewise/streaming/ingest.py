@@ -47,9 +47,26 @@ def _days(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
 
 
+# The rows that a stream remembers grow with its input, so they are kept on disk rather than in the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
 def _run(query_df: DataFrame, handler, checkpoint: str):
-    q = (query_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    """Run a stream to the end of its available input.  It takes the settings for its state along when it starts; the session's own win."""
+    conf = query_df.sparkSession.conf
+    added = {k: v for k, v in STATE_ON_DISK.items() if conf.get(k, None) is None}
+    for key, value in added.items():
+        conf.set(key, value)
+    try:
+        q = (query_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    finally:
+        for key in added:
+            conf.unset(key)
     q.awaitTermination()
 
 
@@ -184,10 +201,9 @@ def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | N
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily compute cost per capacity kept current while usage and billing both stream in.
 
-    Both landing tables feed one stream (a union padded to a common set of
-    columns), so the usage fact, the billing fact and the cost table change
-    in one micro-batch order.  The stored usage fact is the state of usage
-    still waiting for its rate: when a rate arrives, its day is repriced.
+    Each landing table is a stream with its own progress: usage that has landed is
+    taken in first, then bills, and either reprices the days that it changes.  The stored
+    usage fact is the state of usage still waiting for its rate.
     """
     raw = Tables(spark, tables_dir)
     root = store_dir or store.new_store(spark, "stream-cost")
@@ -196,14 +212,11 @@ def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | N
     # Static dimensions: the snapshot links and the mapping, written once as a table.
     model = Model(spark, tables_dir)
     links, meters = model.capacity_links, model.meter_links
-    changed: set = set()
-    on_usage = usage_batch_handler(spark, usage_fs, raw.item_extract, on_days=changed.update)
-    on_billing = billing_batch_handler(spark, billing_fs, on_days=changed.update)
 
     def reprice(days: list) -> None:
         usage = store.read_table(spark, usage_fs.fact, schemas.USAGE_FACT)
         billing = store.read_table(spark, billing_fs.fact, schemas.BILLING_FACT)
-        if usage is None or billing is None:
+        if usage is None or billing is None or not days:
             return
         u = usage.filter(F.col("Date").isin(days))
         r = rates.daily_rates(billing.filter(F.col("UsageDate").isin(days)))
@@ -218,19 +231,10 @@ def stream_cost_updates(spark: SparkSession, tables_dir: str, store_dir: str | N
         rows = daily.select("CapacityName", "Year", "Month", "compute_cost", "Date").unionByName(markers)
         store.replace_days(spark, rows, cost_path, "Date", check_schema=False)
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        changed.clear()
-        on_usage(batch.filter(F.col("_kind") == "usage").select(*schemas.USAGE_WINDOW), epoch_id)
-        on_billing(batch.filter(F.col("_kind") == "billing").select(*BILLING_ROW), epoch_id)
-        if changed:
-            reprice(sorted(changed))
-
-    usage = file_stream(spark, tables_dir, "usage_extract", max_files_per_trigger).select(
-        *schemas.USAGE_WINDOW, F.lit("usage").alias("_kind"))
-    billing = file_stream(spark, tables_dir, "billing_lines", max_files_per_trigger) \
-        .withColumn("_kind", F.lit("billing"))
-    both = usage.unionByName(billing, allowMissingColumns=True).dropDuplicates()
-    _run(both, handle, f"{root}/_checkpoint")
+    usage = file_stream(spark, tables_dir, "usage_extract", max_files_per_trigger).select(*schemas.USAGE_WINDOW).dropDuplicates()
+    _run(usage, usage_batch_handler(spark, usage_fs, raw.item_extract, on_days=reprice), f"{root}/_usage_checkpoint")
+    _run(file_stream(spark, tables_dir, "billing_lines", max_files_per_trigger),
+         billing_batch_handler(spark, billing_fs, on_days=reprice), f"{root}/_billing_checkpoint")
     return (store.read_or_empty(spark, cost_path, spark.createDataFrame([], COST_BY_DAY).schema)
             .filter(F.col("CapacityName").isNotNull())
             .select("Date", "CapacityName", "Year", "Month", "compute_cost"))

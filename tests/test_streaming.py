@@ -1,6 +1,7 @@
 """Streaming ingest ends where the batch build does, across micro-batches and restarts."""
 
 import datetime as dt
+import pathlib
 
 from chargewise import schemas
 from chargewise.plans import billing, costs
@@ -123,6 +124,30 @@ def test_cost_stream_prices_usage_once_rates_arrive(spark, scratch):
     final = ingest.stream_cost_updates(spark, folder, store_dir=scratch + "/stream", max_files_per_trigger=1)
     assert [(r.Date, r.CapacityName, r.compute_cost) for r in final.collect()] == [(day, "capa", 0.8)]
     assert _same(final, costs.compute_cost_by_day(spark, folder)) == []
+    # What the stream remembers is usage alone, on disk; the session's settings are as before.
+    state = [str(p) for p in pathlib.Path(scratch, "stream").rglob("state/*/*/*") if not p.name.startswith((".", "_"))]
+    assert state and all("_usage_checkpoint" in p and not p.endswith(".delta") for p in state)
+    assert all(spark.conf.get(key, None) is None for key in ingest.STATE_ON_DISK)
+
+
+def test_cost_stream_takes_up_what_lands_later(spark, scratch):
+    folder = scratch + "/in"
+    days = [dt.date(2025, 3, 1), dt.date(2025, 3, 2)]
+    write_tables(spark, folder,
+                 item_extract=[("i1", "ws", "Report", "r", "C1", "W1")],
+                 capacity_extract=[capacity("C1", "capa")],
+                 workspace_extract=[workspace("W1", "ws", "C1")],
+                 meter_pages=[(1, "u", dt.datetime(2025, 3, 1, tzinfo=UTC),
+                               page([["Operation", "Billing meter"], ["Report View", "BI Usage CU"]]))],
+                 meter_overrides=[])
+    _land(spark, folder, "usage_extract", [usage("i1", days[0], "Report View", 7200.0)])
+    _land(spark, folder, "billing_lines", [billing_line(20250300 + n, "capa", "BI Usage CU", "g1", 1.0, 5.0) for n in (1, 2)])
+    ingest.stream_cost_updates(spark, folder, store_dir=scratch + "/stream")
+    # Rates are known now; late usage, a repeat and a new day reprice their days alone.
+    _land(spark, folder, "usage_extract", [usage("i1", days[0], "Report View", 7200.0), usage("i1", days[0], "Report View", 3600.0, minute=9),
+                                           usage("i1", days[1], "Report View", 3600.0)])
+    final = ingest.stream_cost_updates(spark, folder, store_dir=scratch + "/stream")
+    assert {r.Date: round(r.compute_cost, 9) for r in final.collect()} == {days[0]: 0.6, days[1]: 0.2}
 
 
 def test_cost_of_a_day_disappears_when_its_rate_is_restated_away(spark, scratch):
