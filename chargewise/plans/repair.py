@@ -21,7 +21,10 @@ REPAIR_REPORT = "fact string, day date, rows_before bigint, rows_after bigint, v
 
 @dataclass
 class DailyFact:
-    """A stored fact, the raw rows it is built from, and how days and arrivals are found in them."""
+    """A stored fact, the raw rows it is built from, and how days and arrivals are found in them.
+
+    build gets the rows and how many days they span; dealt says that its result comes dealt by day.
+    """
 
     name: str
     schema: object
@@ -30,8 +33,9 @@ class DailyFact:
     rows: DataFrame
     arrived: str
     day: Column
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[[DataFrame, int], DataFrame]
     within: Callable[[dt.date, dt.date], Column]
+    dealt: bool = False
 
 
 def daily_facts(raw: Tables) -> list[DailyFact]:
@@ -43,11 +47,11 @@ def daily_facts(raw: Tables) -> list[DailyFact]:
 
     return [
         DailyFact("usage", schemas.USAGE_FACT, "Date", "sum_CU", raw.usage_extract, "landed_at", F.to_date("Date"),
-                  lambda rows: facts.usage_fact(rows, raw.item_extract), metered),
+                  lambda rows, days: facts.usage_fact(rows, raw.item_extract, days), metered, dealt=True),
         DailyFact("storage", schemas.STORAGE_FACT, "Date", "StaticStorageInGb", raw.storage_extract, "landed_at", F.to_date("Date"),
-                  lambda rows: facts.storage_fact(rows, names), metered),
+                  lambda rows, days: facts.storage_fact(rows, names), metered),
         DailyFact("billing", schemas.BILLING_FACT, "UsageDate", "PreTaxCost", facts.capacity_lines(raw.billing_lines), "pulled_at", F.col("day"),
-                  facts.billing_fact, lambda first, last: F.col("day").between(first, last)),
+                  lambda rows, days: facts.billing_fact(rows), lambda first, last: F.col("day").between(first, last)),
     ]
 
 
@@ -66,7 +70,9 @@ def repair_changed_days(spark: SparkSession, tables_dir: str, since=None, run_at
     for fact in daily_facts(Tables(spark, tables_dir)):
         path, arrived = st.path(f"{fact.name}_fact"), F.col(fact.arrived)
         if store.latest_day(spark, path, fact.day_col) is None:
-            store.append_fact(spark, fact.build(fact.rows.filter(arrived <= F.lit(since))), path, fact.day_col)
+            earlier = fact.rows.filter(arrived <= F.lit(since))
+            held = earlier.select(fact.day).distinct().count() if fact.dealt else 0
+            store.append_fact(spark, fact.build(earlier, max(held, 1)), path, fact.day_col, dealt=fact.dealt)
         new = fact.rows.filter((arrived > F.lit(since)) & (arrived <= F.lit(run_at)))
         # Only days reach the driver, never rows.
         days = sorted(r[0] for r in new.select(fact.day).distinct().collect())
@@ -80,7 +86,7 @@ def repair_changed_days(spark: SparkSession, tables_dir: str, since=None, run_at
 
         before = sums()
         current = fact.rows.filter((arrived <= F.lit(run_at)) & fact.within(days[0], days[-1]) & fact.day.isin(days))
-        store.replace_days(spark, fact.build(current), path, fact.day_col, days=days)
+        store.replace_days(spark, fact.build(current, len(days)), path, fact.day_col, days=days, dealt=fact.dealt)
         after = sums()
         for day in days:
             (rows_before, value_before), (rows_after, value_after) = (found.get(day, (0, 0.0)) for found in (before, after))

@@ -4,8 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from chargewise.operators import facts
 from chargewise.plans import billing, costs, mapping, model_queries, statements, usage
 from chargewise.plans.loads import day_range
+from chargewise.sources.extracts import Tables
 
 
 def _plan(df) -> str:
@@ -21,7 +23,6 @@ def test_no_cartesian_products(spark, sf_dir):
 
 
 def test_load_filters_reach_the_scan(spark, sf_dir):
-    from chargewise.sources.extracts import Tables
     u = Tables(spark, sf_dir).usage_extract
     rows = u.filter((F.col("landed_at") <= F.lit(dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)))
                     & day_range("Date", dt.date(2026, 10, 1), dt.date(2026, 10, 31)))
@@ -53,6 +54,13 @@ def test_hot_item_is_reduced_before_the_item_join(spark, sf_dir):
     assert join_at >= 0 and "HashAggregate(keys=[ItemId" in plan[join_at:]
 
 
+def test_fact_dealt_by_day_needs_no_further_shuffle(spark, sf_dir):
+    raw = Tables(spark, sf_dir)
+    plain, dealt = (facts.usage_fact(raw.usage_extract, raw.item_extract, days) for days in (0, 91))
+    assert _plan(dealt).count("Exchange hashpartitioning") == _plan(plain).count("Exchange hashpartitioning")
+    assert "Exchange hashpartitioning(Date" in _plan(dealt)
+
+
 READ_ONLY = {
     statements: ["full_bill_chargeback", "month_close_adjustments", "cost_change_drivers", "chargeback_by_hosting_capacity",
                  "chargeback_report", "accrue_unbilled_cost", "mapping_change_impact"],
