@@ -64,28 +64,28 @@ def counted_copies(rows: DataFrame, group: list[str], order: list[str] | None =
     """Distinct rows with `_copies`, how often each occurs, and `_first`, whether one of them leads its group.
 
     A group holds the rows equal in `group` (NULLs equal); its first distinct row by
-    `order` leads.  Tasks count their own copies before the shuffle, and leaders
-    are found by an aggregate and joined back, so no task holds a whole group.
+    `order` leads.  Tasks count their own copies before the shuffle, so a group is ranked on
+    its distinct rows only, however often each occurs.
     """
     distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     if set(group) == set(rows.columns):
         return distinct.withColumn("_first", F.lit(True))
-    ranked = [*(order or []), *[c for c in rows.columns if c not in (order or [])]]
-    keyed = distinct.withColumns({"_group": F.struct(*group), "_rank": F.struct(*ranked)})
-    leaders = keyed.groupBy("_group").agg(F.min("_rank").alias("_leader"))
-    return keyed.join(leaders, "_group").select(
-        *distinct.columns, F.col("_rank").eqNullSafe(F.col("_leader")).alias("_first"))
+    ranked = Window.partitionBy(*group).orderBy(*(order or []), *[c for c in rows.columns if c not in [*group, *(order or [])]])
+    return distinct.withColumn("_first", F.row_number().over(ranked) == 1)
 
 
 def with_repeats(checked: DataFrame, cols: list[str]) -> DataFrame:
     """Rows with their `_reason`, each as often as it occurs; all but a group's first otherwise passing row repeat it.
 
-    Copies are made in blocks that are dealt over all tasks first.  The number of
-    tasks is given, since Spark would merge tasks by the few bytes that blocks have before.
+    Copies are made in blocks.  Those of rows with more than one block are dealt over all tasks
+    first; the number of tasks is given, since Spark would merge tasks by the few bytes that blocks
+    have before.  Other rows stay where they are.
     """
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE).cast("long")))
     tasks = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = checked.withColumn("_start", start).repartition(tasks, *cols, "_start")
+    many = F.col("_copies") > COPIES_AT_ONCE
+    dealt = checked.filter(many).withColumn("_start", start).repartition(tasks, *cols, "_start")
+    blocks = checked.filter(~many).withColumn("_start", F.lit(0).cast("long")).unionByName(dealt)
     copies = F.least(F.lit(COPIES_AT_ONCE), F.col("_copies") - F.col("_start"))
     kept = F.when(F.col("_reason").isNull() & F.col("_first") & (F.col("_start") == 0), 1).otherwise(0)
     reasons = F.concat(F.array_repeat(F.lit(None).cast("string"), kept),

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from chargewise import schemas
 from chargewise.operators import facts
 from chargewise.plans import billing, costs, mapping, model_queries, statements, usage
 from chargewise.plans.loads import day_range
@@ -61,6 +62,12 @@ def test_fact_dealt_by_day_needs_no_further_shuffle(spark, sf_dir):
     assert "Exchange hashpartitioning(Date" in _plan(dealt)
 
 
+def test_copies_are_counted_and_ranked_in_two_shuffles(spark, sf_dir):
+    rows = Tables(spark, sf_dir).usage_extract
+    plan = _plan(billing.counted_copies(rows, schemas.USAGE_WINDOW, order=["landed_at"]))
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+
+
 READ_ONLY = {
     statements: ["full_bill_chargeback", "month_close_adjustments", "cost_change_drivers", "chargeback_by_hosting_capacity",
                  "chargeback_report", "accrue_unbilled_cost", "mapping_change_impact"],
